@@ -90,5 +90,14 @@ class Sheets:
             self.customers.where(cond), self.addresses.where(cond), self.batches.where(cond)
         )
 
+    def restricted_to(self, batches: DataFrame) -> "Sheets":
+        """The same inputs restricted to the deliveries listed in ``batches``."""
+        ids = batches.select("batch_id")
+        return Sheets(
+            self.customers.join(ids, "batch_id", "left_semi"),
+            self.addresses.join(ids, "batch_id", "left_semi"),
+            batches,
+        )
+
     def load_dates(self) -> DataFrame:
         return self.batches.select("batch_id", "data_processamento")
