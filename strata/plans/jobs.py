@@ -166,7 +166,6 @@ def ingest_result(spark: SparkSession, layout: Layout) -> DataFrame:
 # -------------------------------------------------------------------- stage
 
 STAGE_FROM_RAW = {"clientes": R.stage_customers, "enderecos": R.stage_addresses}
-STAGE_ORDER = {"clientes": R.CUSTOMER_ORDER, "enderecos": R.ADDRESS_ORDER}
 
 
 def merge_with_guard(previous: DataFrame | None, incoming: DataFrame, keys, order, run_ts) -> DataFrame:
@@ -217,7 +216,7 @@ def stage_delivery(
     )
     incoming = STAGE_FROM_RAW[entity](raw, run_ts)
     previous = table.read() if table.exists() else None
-    merged = merge_with_guard(previous, incoming, STAGE_KEYS[entity], STAGE_ORDER[entity], run_ts)
+    merged = merge_with_guard(previous, incoming, STAGE_KEYS[entity], R.record_order(), run_ts)
     return table.commit(merged, batch_id, load_date)
 
 

@@ -142,13 +142,19 @@ def raw_addresses(validated_addresses: DataFrame, batches: DataFrame) -> DataFra
 
 # ------------------------------------------------------------------- typing
 
-CUSTOMER_ORDER = [
-    F.col("data_evento").desc_nulls_last(),
-    F.col("data_processamento").desc_nulls_last(),
-    F.col("batch_id").desc(),
-    F.col("linha").desc(),
-]
-ADDRESS_ORDER = CUSTOMER_ORDER
+def record_order() -> list[Column]:
+    """Ranking of records of one key, newest first.
+
+    Greatest record time (NULL last), then later load date, larger
+    delivery id and larger row number; ``(batch_id, linha)`` is unique, so
+    the order is total and the winner repeatable.
+    """
+    return [
+        F.col("data_evento").desc_nulls_last(),
+        F.col("data_processamento").desc_nulls_last(),
+        F.col("batch_id").desc(),
+        F.col("linha").desc(),
+    ]
 
 
 def cast_customers(rows: DataFrame) -> DataFrame:
@@ -176,14 +182,14 @@ def cast_addresses(rows: DataFrame) -> DataFrame:
 def stage_customers(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current customers: typed, NULL ids dropped, latest record per id."""
     typed = cast_customers(raw).dropna(subset=["id_cliente"])
-    latest = latest_per_key(typed, ["id_cliente"], CUSTOMER_ORDER)
+    latest = latest_per_key(typed, ["id_cliente"], record_order())
     return latest.withColumn("data_atualizacao", _ts(run_ts)).select(*STAGE_CUSTOMER_COLUMNS)
 
 
 def stage_addresses(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Current addresses: typed, rows without both ids dropped, latest per address id."""
     typed = cast_addresses(raw).dropna(subset=["id_endereco", "id_cliente"])
-    latest = latest_per_key(typed, ["id_endereco"], ADDRESS_ORDER)
+    latest = latest_per_key(typed, ["id_endereco"], record_order())
     return latest.withColumn("data_atualizacao", _ts(run_ts)).select(*STAGE_ADDRESS_COLUMNS)
 
 

@@ -43,14 +43,14 @@ def latest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning input row per customer id."""
     raw = _flow(spark, data_dir).raw_customers()
     typed = R.cast_customers(raw).dropna(subset=["id_cliente"])
-    return latest_per_key(typed, ["id_cliente"], R.CUSTOMER_ORDER).select("id_cliente", *ROW_ID)
+    return latest_per_key(typed, ["id_cliente"], R.record_order()).select("id_cliente", *ROW_ID)
 
 
 def latest_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning input row per address id, wherever its owner moved."""
     raw = _flow(spark, data_dir).raw_addresses()
     typed = R.cast_addresses(raw).dropna(subset=["id_endereco", "id_cliente"])
-    return latest_per_key(typed, ["id_endereco"], R.ADDRESS_ORDER).select(
+    return latest_per_key(typed, ["id_endereco"], R.record_order()).select(
         "id_endereco", *ROW_ID, "id_cliente"
     )
 
