@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Keep one row per identity ``ids`` (rows landed twice are identical).
-
-    Planned as a hash aggregate with map-side combining, so repeated rows
-    are merged before the shuffle.
+def drop_copies(df: DataFrame, ids: Sequence[str], identical: bool = True) -> DataFrame:
+    """Keep one row per identity ``ids``.
+
+    When copies are known to be identical in every column (rows landed
+    twice), a plain ``distinct`` is exact and plans as a hash aggregate
+    keyed by the whole row, with map-side combining before the shuffle.
+    Otherwise an arbitrary row per identity is kept (a sort-based plan,
+    since the kept values are strings).
     """
-    return df.dropDuplicates(list(ids))
+    return df.distinct() if identical else df.dropDuplicates(list(ids))
 
 
 def latest_per_key(
