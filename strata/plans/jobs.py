@@ -121,10 +121,9 @@ def ingest(spark: SparkSession, sheets: Sheets, layout: Layout) -> None:
             rejected = R.stamp_load_date(rejected, sheets.batches).select(
                 *ROW_ID, *cols, "motivo_rejeicao", "data_processamento"
             )
-            if not accepted.isEmpty():
-                append_partitioned(accepted, layout.raw(entity), "data_processamento")
-            if not rejected.isEmpty():
-                append_partitioned(rejected, layout.rejects(entity), "data_processamento")
+            # An empty side adds no partition folder and no data file.
+            append_partitioned(accepted, layout.raw(entity), "data_processamento")
+            append_partitioned(rejected, layout.rejects(entity), "data_processamento")
     finally:
         va.unpersist()
         vc.unpersist()

@@ -1,6 +1,6 @@
 """Rule sets of the customer and address sheets.
 
-Field names and messages are the registry's data contract: rejected rows
+Field names and messages are part of the registry's output: rejected rows
 carry them in ``motivo_rejeicao`` and downstream reports group by them.
 """
 

@@ -96,11 +96,12 @@ def _staged(spark: SparkSession, data_dir: str, entity: str, only=None) -> tuple
     """Land and stage deliveries one by one into a fresh workspace."""
     sheets = Sheets.read(spark, data_dir)
     layout = J.Layout(workspace(spark, "stage"))
-    ledger_todo = J.deliveries(sheets)
-    for batch_id, load_date in ledger_todo:
-        if only is not None and batch_id not in only:
-            continue
-        J.ingest(spark, sheets.only([batch_id]), layout)
+    todo = [d for d in J.deliveries(sheets) if only is None or d[0] in only]
+    # Landing is per delivery by construction (owners are matched within a
+    # delivery), so all deliveries land in one pass; staging then merges
+    # them one at a time, each reading only its own raw partition.
+    J.ingest(spark, sheets.only([b for b, _ in todo]), layout)
+    for batch_id, load_date in todo:
         J.stage_delivery(spark, layout, entity, batch_id, load_date)
     return layout, J.stage_table(spark, layout, entity)
 
