@@ -11,6 +11,7 @@ import base64
 import hashlib
 import heapq
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pre-tokens that a task remembers; beyond, it starts anew.
-CACHED = 250_000
+#: Encoded pre-tokens, and parts of texts, that a task remembers; beyond, it starts anew.
+CACHED = 700_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -55,22 +56,26 @@ class PerfectHash:
                 slot = free.pop()
                 self.seeds[group], self.ids[slot] = -slot - 1, members[0]
                 continue
-            seed = 1
-            while len(slots := {self._slot(hashes[i], seed) for i in members}) < len(members) or not slots <= free:
-                seed += 1
+            turn = 1
+            while True:
+                seed = turn * 0x9E3779B97F4A7C15 & 0x7FFFFFFFFFFFFFFF
+                slots = {self._slot(hashes[i], seed) for i in members}
+                if len(slots) == len(members) and slots <= free:
+                    break
+                turn += 1
             self.seeds[group] = seed
             free -= slots
             for i in members:
                 self.ids[self._slot(hashes[i], seed)] = i
 
     def _slot(self, h: int, seed: int) -> int:
-        return ((h ^ (seed * 0x9E3779B97F4A7C15)) * 0xD6E8FEB86659FD93 >> 40 & 0xFFFFFFFF) % self.size
+        return (h ^ seed) % self.size
 
     def candidate(self, token: bytes) -> int:
         """The only id that the token can have."""
         h = xxhash.xxh3_64_intdigest(token)
         seed = self.seeds[(h >> 32) % self.groups]
-        return self.ids[-seed - 1 if seed < 0 else self._slot(h, seed)]
+        return self.ids[-seed - 1 if seed < 0 else (h ^ seed) % self.size]
 
 
 class ByteBPE:
@@ -83,12 +88,16 @@ class ByteBPE:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token: join the pair of lowest rank, leftmost first, while one is known."""
-        n, rank_of = len(piece), self.ranks.get
+        n, rank_of, push, pop = len(piece), self.ranks.get, heapq.heappush, heapq.heappop
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+        # A pair is one number: its rank, then where it starts and where it stops.
+        bits = n.bit_length()
+        low, twice = (1 << bits) - 1, 2 * bits
+        heap = [rank << twice | i << bits | i + 2 for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
+            pair = pop(heap)
+            i, stop = pair >> bits & low, pair & low
             middle = end[i]
             # Either part may have grown or gone since the pair was queued.
             if middle < 0 or middle >= stop or end[middle] != stop:
@@ -97,9 +106,9 @@ class ByteBPE:
             if stop < n:
                 before[stop] = i
                 if (rank := rank_of(piece[i : end[stop]])) is not None:
-                    heapq.heappush(heap, (rank, i, end[stop]))
+                    push(heap, rank << twice | i << bits | end[stop])
             if i and (rank := rank_of(piece[before[i] : stop])) is not None:
-                heapq.heappush(heap, (rank, before[i], stop))
+                push(heap, rank << twice | before[i] << bits | stop)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i : end[i]]])
@@ -114,31 +123,79 @@ class ByteBPE:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Packed(dict):
+class _Pieces(dict):
     """Pre-tokens with their ids as little-endian 32-bit integers, encoded at first sight."""
 
     def __init__(self, bpe: ByteBPE):
         self.bpe = bpe
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self[piece] = np.array(self.bpe.encode_piece(piece.encode()), "<u4").tobytes()
+        ids = self.bpe.encode_piece(piece.encode())
+        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
 
+class _Packer(dict):
+    """Packs the ids of texts; remembers what stands between two single spaces.
+
+    No pre-token reaches across a space between two characters that are no white
+    space, so a text can be cut before every such space.
+    """
+
+    def __init__(self, bpe: ByteBPE):
+        self.split, self.pieces = bpe.split.findall, _Pieces(bpe)
+        # The usual pattern takes a space and the letters after it as one pre-token.
+        self.words = bpe.split.pattern == SPLIT_PATTERN
+
+    def __missing__(self, part: str) -> bytes | None:
+        if self.words and part.isalpha():
+            packed = self.pieces[" " + part]
+        elif self.words and part[:-1].isalpha() and part[-1] in ".,":
+            packed = self.pieces[" " + part[:-1]] + self.pieces[part[-1]]
+        elif part != "" and not part[0].isspace() and not part[-1].isspace():
+            packed = self._whole(" " + part)
+        else:
+            packed = None
+        self[part] = packed
+        return packed
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def pack(self, text: str) -> bytes:
+        for known in (self, self.pieces):
+            if len(known) > CACHED:
+                known.clear()
+        first, *parts = text.split(" ")
+        packed = list(map(self.__getitem__, parts))
+        if first == "" or first[-1].isspace() or None in packed:
+            return self._whole(text)
+        return self._whole(first) + b"".join(packed)
+
+
+#: A worker's packers by vocabulary and pattern; what they know serves its later tasks as well.
+_packers: dict[tuple[str, str], _Packer] = {}
+
+
+def _packer(tokens: list[bytes], pattern: str) -> _Packer:
+    key = hashlib.sha256(b"\0".join(tokens)).hexdigest(), pattern
+    if key not in _packers:
+        _packers[key] = _Packer(ByteBPE(tokens, pattern))
+    return _packers[key]
+
+
 def _encoder(tokens: list[bytes], pattern: str, digests: bool):
     """An Arrow function from texts to packed ids, or to digests of ids and of the decoded bytes."""
 
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBPE(tokens, pattern)
-        known, split = _Packed(bpe), bpe.split.findall
+        packer = _packer(tokens, pattern)
+        pack, decode = packer.pack, packer.pieces.bpe.decode
         for column in texts:
             rows = []
             for text in column:
-                packed = b"".join(map(known.__getitem__, split(text.as_py() or "")))
-                if len(known) > CACHED:
-                    known.clear()
+                packed = pack(text.as_py() or "")
                 if digests:
-                    decoded = bpe.decode(np.frombuffer(packed, "<u4").tolist())
+                    decoded = decode(np.frombuffer(packed, "<u4").tolist())
                     rows.append((len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
                 else:
                     rows.append(np.frombuffer(packed, "<i4"))

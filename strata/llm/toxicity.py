@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,39 +124,43 @@ class Restorer:
         return found
 
 
-def word_features(word: str) -> list[str]:
-    """The word itself and its beginnings."""
-    return [f"={word}", *[f"^{word[:n]}" for n in PREFIXES if len(word) >= n]]
+def word_features(word: str) -> list[int]:
+    """Hashes of the word itself and of its beginnings."""
+    if not word:
+        return []
+    raw = word.encode()
+    return [zlib.crc32(raw, 1), *[zlib.crc32(word[:n].encode()) for n in PREFIXES if len(word) >= n]]
 
 
-def boosted_list(docs: list[set[str]], toxic: np.ndarray, rounds: int = ROUNDS) -> tuple[float, dict[str, float]]:
+def boosted_list(features: np.ndarray, counts: np.ndarray, toxic: np.ndarray, rounds: int = ROUNDS) -> tuple[float, dict[int, float]]:
     """Learn a weight for the features that mark toxic documents, by boosting.
 
-    Each round adds the feature that best separates the documents which earlier
-    ones leave in doubt, so copies of one document can't crowd the list with
-    their other words. Only signs of toxicity get a weight.
+    `features` holds the distinct features of one document after the other, and
+    `counts` how many each has. Each round adds the feature that best separates
+    the documents which earlier ones leave in doubt, so copies of one document
+    can't crowd the list with their other words. Only signs of toxicity get a weight.
     """
-    number: dict[str, int] = {}
-    feature = np.fromiter((number.setdefault(f, len(number)) for x in docs for f in x), np.int64)
-    doc = np.repeat(np.arange(len(docs)), [len(x) for x in docs])
-    frequent = np.bincount(feature, minlength=len(number)) >= MIN_DOCS
-    feature, doc = feature[frequent[feature]], doc[frequent[feature]]
+    names, n = np.unique(features, return_counts=True)
+    names = names[n >= MIN_DOCS]
+    at = np.searchsorted(names, features).astype(np.int32)
+    frequent = names[np.minimum(at, len(names) - 1)] == features if len(names) else np.zeros(len(features), bool)
+    feature, doc = at[frequent], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[frequent]
     by_feature = np.argsort(feature, kind="stable")
     feature, doc = feature[by_feature], doc[by_feature]
-    names, sign = list(number), np.where(toxic, 1.0, -1.0)
+    sign = np.where(toxic, 1.0, -1.0)
     bias = 0.5 * math.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
-    margin, weights, least = np.full(len(docs), bias), {}, 1 / max(len(docs), 1)
+    margin, weights, least = np.full(len(toxic), bias), {}, 1 / max(len(toxic), 1)
     for _ in range(rounds if len(feature) else 0):
         doubt = np.exp(-sign * margin)
         doubt /= doubt.sum()
-        good = np.bincount(feature, (doubt * toxic)[doc], len(number))
-        bad = np.bincount(feature, (doubt * ~toxic)[doc], len(number))
+        good = np.bincount(feature, (doubt * toxic)[doc], len(names))
+        bad = np.bincount(feature, (doubt * ~toxic)[doc], len(names))
         gain = np.sqrt(good) - np.sqrt(bad)
         best = int(np.argmax(gain))
         if gain[best] <= math.sqrt(2 * least):
             break
         step = 0.5 * math.log((good[best] + least) / (bad[best] + least))
-        weights[names[best]] = weights.get(names[best], 0.0) + step
+        weights[int(names[best])] = weights.get(int(names[best]), 0.0) + step
         a, b = np.searchsorted(feature, (best, best + 1))
         margin[doc[a:b]] += step
         # The share of toxic documents among those without any sign stays honest.
@@ -168,11 +173,11 @@ def boosted_list(docs: list[set[str]], toxic: np.ndarray, rounds: int = ROUNDS)
 class ToxicityModel:
     """Restores the words of a text and sums the weights of the listed features in it."""
 
-    def __init__(self, trigrams: np.ndarray, bias: float, weights: dict[str, float]):
+    def __init__(self, trigrams: np.ndarray, bias: float, weights: dict[int, float]):
         self.restorer, self.bias, self.weights = Restorer(trigrams), bias, weights
 
-    def score(self, text: str, known: dict[str, tuple[str, ...]]) -> float:
-        found: set[str] = set()
+    def score(self, text: str, known: dict[str, tuple[int, ...]]) -> float:
+        found: set[int] = set()
         for word in self.restorer.words(text):
             hits = known.get(word)
             if hits is None:
@@ -188,14 +193,24 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", id_
     About `sample` documents of each label are used.
     """
     trigrams = trigram_model(docs, text)
-    restorer, features, toxic = Restorer(trigrams), [], []
-    known: dict[str, str] = {}
+
+    def features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        restorer = Restorer(trigrams)
+        for column in texts:
+            rows = []
+            for value in column:
+                words = {restorer.word(w) for w in restorer.words(value.as_py() or "")}
+                rows.append(np.unique(np.array([f for w in words for f in word_features(w)], np.uint32)).tobytes())
+            yield pa.array(rows, pa.binary())
+
+    found, toxic = [], []
     for label in (0, 1):
-        for row in bounded_sample(labelled.where(F.col("toxic") == label), sample, id_col).select(text).toLocalIterator():
-            words = {known.get(w) or known.setdefault(w, restorer.word(w)) for w in restorer.words(row[0] or "")}
-            features.append({f for w in words if w for f in word_features(w)})
+        rows = bounded_sample(labelled.where(F.col("toxic") == label), sample, id_col)
+        for row in rows.select(F.arrow_udf(features, "binary")(F.col(text))).toLocalIterator():
+            found.append(np.frombuffer(row[0], np.uint32))
             toxic.append(bool(label))
-    return ToxicityModel(trigrams, *boosted_list(features, np.array(toxic, bool)))
+    counts = np.array([len(x) for x in found], np.int64)
+    return ToxicityModel(trigrams, *boosted_list(np.concatenate([np.zeros(0, np.uint32), *found]), counts, np.array(toxic, bool)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -206,7 +221,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
 
     def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, tuple[str, ...]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for column in texts:
             out = []
             for value in column:
