@@ -49,6 +49,12 @@ class ByteGRU:
         for _ in range(2):
             self.params += [draw.normal(0, 0.3, (3, 256, hidden)).astype(np.float32), draw.normal(0, hidden**-0.5, (3, hidden, hidden)).astype(np.float32)]
         self.params += [draw.normal(0, 0.1, (len(languages), 2 * hidden)).astype(np.float32), np.zeros((len(languages), 1), np.float32)]
+        self._padding()
+
+    def _padding(self) -> None:
+        """Make byte 0, which fills up short windows, set the state back to zero."""
+        for tables in (self.params[0], self.params[2]):
+            tables[:2, 0], tables[2, 0] = -30, 0
 
     def _read(self, direction: int, data: np.ndarray, states: np.ndarray, tape: list | None = None) -> None:
         """Fill in the states after each byte; `data` has a row for each position and a column for each window."""
@@ -131,6 +137,7 @@ class ByteGRU:
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+            self._padding()
 
     def predict(self, block: Block) -> np.ndarray:
         """Mean probability of each language over the bytes of each document; zeros for an empty one."""

@@ -84,7 +84,8 @@ class CoTrained:
     """The two views and the weights of their calibrated scores."""
 
     def __init__(self, labelled: list[np.ndarray], quality: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS):
-        apart = np.arange(len(quality)) % 4 == 0
+        apart = np.zeros(len(quality), bool)
+        apart[np.argsort(quality, kind="stable")[::4]] = True
         if len(np.unique(quality[apart])) < 2 or len(np.unique(quality[~apart])) < 2:
             raise ValueError("co-training needs good and bad documents among the labelled ones")
         # What each view has been told about the unlabelled documents by the other: -1 is nothing.

@@ -120,7 +120,9 @@ class Restorer:
         found = set(text.split())
         # Spaced letters leave words of a single character.
         if any(len(w) == 1 for w in found):
-            found.update(m.group().replace(" ", "") for m in _SPACED.finditer(text))
+            joined = [m.group().replace(" ", "") for m in _SPACED.finditer(text)]
+            # A word of one letter may stand before the spaced one.
+            found.update(joined, [w[1:] for w in joined if w[0] in "ai"])
         return found
 
 
@@ -233,11 +235,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return docs.withColumn("toxicity", F.arrow_udf(scores, "double")(F.col(text)))
 
 
-def labelled_documents(spark: SparkSession, sf_dir: str, docs: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """Documents with their label from `labels`, without the held-out fold."""
+def labelled_documents(spark: SparkSession, sf_dir: str, docs: DataFrame, label: str, folds: int, held_out: int, sample: int = SAMPLE) -> DataFrame:
+    """About `sample` documents of each value of a 0/1 column of `labels`, without the held-out fold.
+
+    The labels are sampled before their documents are looked up.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     labels = labels.where(~in_fold("doc_id", folds, held_out)).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.join(labels, "doc_id")
+    good, bad = (bounded_sample(labels.where(F.col(label) == value), sample, "doc_id") for value in (1, 0))
+    return docs.join(good.unionByName(bad), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
