@@ -15,7 +15,7 @@ from strata.functions.text import _col, trim_controls
 
 # A whole number with an optional sign and an optional fractional part,
 # of which only the integer part is kept.
-INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # A date with a four-digit year and one- or two-digit month and day.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -26,7 +26,7 @@ DATETIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,
 # A date, optionally followed by a space or 'T' and H:m[:s[.fraction]].
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?$"
+    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?\z"
 )
 
 

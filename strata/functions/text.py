@@ -45,4 +45,4 @@ def blank(c: Column | str) -> Column:
 def trim_controls(c: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020."""
     cc = CONTROL_CLASS
-    return F.regexp_replace(_col(c), f"^{cc}+|{cc}+$", "")
+    return F.regexp_replace(_col(c), rf"^{cc}+|{cc}+\z", "")

@@ -35,7 +35,10 @@ def catalog_recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _mart_folder(spark, data_dir)
     C.register_table(spark, MART_TABLE, path)
     C.recover_partitions(spark, MART_TABLE)
-    return spark.table(MART_TABLE).groupBy("estado").agg(F.count(F.lit(1)).alias("rows"))
+    # Stored at once, since a later build can point the table elsewhere.
+    counts = f"{workspace(spark, 'catalog')}/partition_rows"
+    spark.table(MART_TABLE).groupBy("estado").agg(F.count(F.lit(1)).alias("rows")).write.parquet(counts)
+    return spark.read.parquet(counts)
 
 
 def register_layers(spark: SparkSession, layout: J.Layout) -> list[str]:

@@ -100,12 +100,21 @@ class Layout:
 # ------------------------------------------------------------------- ingest
 
 
-def ingest(spark: SparkSession, sheets: Sheets, layout: Layout) -> None:
+def _absent(rows: DataFrame, landed: DataFrame, load_date: dt.date | None) -> DataFrame:
+    """Rows that a stopped load has not landed yet; all of them without a load date."""
+    if load_date is None:
+        return rows
+    return rows.join(landed.select(*ROW_ID), ROW_ID, "left_anti")
+
+
+def ingest(spark: SparkSession, sheets: Sheets, layout: Layout, resumed: dt.date | None = None) -> None:
     """Validate the given deliveries and land them: accepted rows to raw, rejects aside.
 
     Each delivery is judged on its own (owners must be accepted customers
     of the same delivery) even when many are passed at once. A delivery
-    without accepted rows writes nothing.
+    without accepted rows writes nothing. ``resumed`` is the load date of a
+    delivery that an earlier load may have landed in part; its rows already
+    filed under that date are left out.
     """
     vc = R.validate_customers(sheets.distinct_customers()).persist(StorageLevel.MEMORY_AND_DISK)
     va = R.validate_addresses(sheets.distinct_addresses(), vc).persist(StorageLevel.MEMORY_AND_DISK)
@@ -121,6 +130,9 @@ def ingest(spark: SparkSession, sheets: Sheets, layout: Layout) -> None:
             rejected = R.stamp_load_date(rejected, sheets.batches).select(
                 *ROW_ID, *cols, "motivo_rejeicao", "data_processamento"
             )
+            filed = F.col("data_processamento") == F.lit(resumed)
+            accepted = _absent(accepted, read_raw(spark, layout, entity, filed), resumed)
+            rejected = _absent(rejected, read_rejects(spark, layout, entity, filed), resumed)
             # An empty side adds no partition folder and no data file.
             append_partitioned(accepted, layout.raw(entity), "data_processamento")
             append_partitioned(rejected, layout.rejects(entity), "data_processamento")
@@ -283,16 +295,24 @@ def full_load(
     landed = ledger.committed("raw")
     staged = {e: ledger.committed(f"stage_{e}") for e in STAGE_KEYS}
     todo = [d for d in deliveries(sheets) if only is None or d[0] in only]
+    # Only the first delivery without a record can have been landed in part.
+    resumed, rebuilt = True, False
     for batch_id, load_date in todo:
+        if batch_id in landed and all(batch_id in staged[e] for e in STAGE_KEYS):
+            continue
         if batch_id not in landed:
-            ingest(spark, sheets.only([batch_id]), layout)
+            ingest(spark, sheets.only([batch_id]), layout, load_date if resumed else None)
             ledger.record(batch_id, "raw")
+            resumed = False
         for entity in STAGE_KEYS:
             if batch_id not in staged[entity]:
-                stage_delivery(spark, layout, entity, batch_id, load_date, run_ts)
+                table = stage_table(spark, layout, entity)
+                if not (table.exists() and table.has_batch(batch_id)):
+                    stage_delivery(spark, layout, entity, batch_id, load_date, run_ts)
                 ledger.record(batch_id, f"stage_{entity}")
         if build_mart_each:
             build_mart_from_stage(spark, layout, run_ts, as_of)
-    if not build_mart_each:
+            rebuilt = True
+    if not rebuilt:
         build_mart_from_stage(spark, layout, run_ts, as_of)
     return read_mart(spark, layout.mart)

@@ -185,7 +185,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = R.cast_customers(raw).dropna(subset=["id_cliente"])
     numbered = sheets.batches.select(
         "batch_id",
-        (F.row_number().over(Window.orderBy("data_processamento", "batch_id")) - 1).alias("version"),
+        (F.row_number().over(Window.orderBy("data_processamento", "batch_id")) - 1).cast("bigint").alias("version"),
     )
     rank = F.struct(
         F.col("data_evento"), F.col("data_processamento"), F.col("batch_id"), F.col("linha")

@@ -72,4 +72,9 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_if(~F.col("_ok")).alias("rejected"),
             ).withColumn("entity", F.lit(entity))
         )
-    return counts[0].unionByName(counts[1]).select("path", "entity", "input_rows", "accepted", "rejected")
+    # A sheet without data rows is reported with zeros.
+    sheets = files.select("path", F.explode(F.array(F.lit("cliente"), F.lit("endereco"))).alias("entity"))
+    found = counts[0].unionByName(counts[1])
+    return sheets.join(found, ["path", "entity"], "left").na.fill(0, ["input_rows", "accepted", "rejected"]).select(
+        "path", "entity", "input_rows", "accepted", "rejected"
+    )

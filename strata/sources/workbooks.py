@@ -102,7 +102,7 @@ def render_number(raw: str, is_date: bool) -> str:
         if v == int(v):
             return moment.strftime("%Y-%m-%d")
         return moment.strftime("%Y-%m-%d %H:%M:%S")
-    if v == int(v) and abs(v) < 1e17:
+    if v.is_integer():
         return str(int(v))
     return repr(v)
 

@@ -13,6 +13,9 @@ from strata.streaming import streams as S
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The table ``name`` of ``data_dir`` read as a stream of arriving files."""
+    table = f"{data_dir}/{name}.parquet"
+    if S.is_folder(spark, table):
+        return S.read_stream(spark, table, schema, file_glob="*.parquet")
     return S.read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
 
 

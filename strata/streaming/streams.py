@@ -41,6 +41,13 @@ def read_stream(
     return r.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def new_rows(spark: SparkSession, batch: DataFrame, landed_paths: list[str]) -> DataFrame:
     """Rows of a micro-batch not yet landed in any of ``landed_paths``.
 
@@ -76,7 +83,8 @@ def ingest_addresses_stream(
     accepted; it is written once so every micro-batch joins a stored table.
     """
     keys_path = f"{root}/accepted_customers"
-    R.accepted_keys(validated_customers).distinct().write.mode("errorifexists").parquet(keys_path)
+    if not _exists(spark, f"{keys_path}/_SUCCESS"):  # a restart goes on with the stored owners
+        R.accepted_keys(validated_customers).distinct().write.mode("overwrite").parquet(keys_path)
     raw_path, rej_path = f"{root}/raw/enderecos", f"{root}/rejects/enderecos"
 
     def land(batch: DataFrame, epoch: int) -> None:
@@ -177,11 +185,11 @@ def reject_counts_stream(
         def land(batch: DataFrame, epoch: int) -> None:
             rows = new_rows(spark, batch, [path]).persist()
             try:
-                ids = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
                 rows.write.mode("append").parquet(path)
             finally:
                 rows.unpersist()
-            recount(ids)
+            # A replayed micro-batch may find its rows landed but not yet counted.
+            recount([r.batch_id for r in batch.select("batch_id").distinct().collect()])
 
         return land
 

@@ -121,3 +121,21 @@ def test_catalog_register_is_idempotent_and_report_sees_all_rows(spark, sf001):
     assert [c.col_name for c in cols][-1] == "estado" and cols[-1].is_partition
     parts = cq.catalog_recover_partitions(spark, sf001)
     assert parts.agg(F.sum("rows")).first()[0] == Flow(Sheets.read(spark, sf001)).mart().count()
+
+
+def test_load_stopped_between_raw_write_and_record_lands_no_row_twice(spark, sf001):
+    sheets = Sheets.read(spark, sf001)
+    (first, date), *_ = J.deliveries(sheets)
+    layout = J.Layout(workspace(spark, "test"))
+    J.ingest(spark, sheets.only([first]), layout)  # the load stops before it records this
+    J.stage_delivery(spark, layout, "clientes", first, date)
+    J.full_load(spark, sheets, layout, only=[first])
+    raw = J.read_raw(spark, layout, "clientes")
+    assert raw.count() == raw.dropDuplicates(["batch_id", "linha"]).count()
+    assert J.stage_table(spark, layout, "clientes").history().count() == 1
+
+
+def test_reports_of_two_folders_keep_their_own_numbers(spark, sf001, odd):
+    reports = {d: mq.state_report(spark, d) for d in (sf001, odd)}
+    for d, report in reports.items():
+        assert report.agg(F.sum("total_clientes")).first()[0] == Flow(Sheets.read(spark, d)).mart().count()

@@ -19,13 +19,13 @@ SCHEMA_A = ", ".join(f"{c} {'bigint' if c in ('batch_id', 'linha') else 'string'
 
 # A made-up customer that passes every rule.
 GOOD_CUSTOMER = dict(
-    batch_id=1, linha=0, id_cliente="1", nome="Maria Silva", email="maria@email.com",
-    cpf="123.456.789-10", data_nascimento="1990-01-01", status="ativo", data_evento="2024-01-10 10:00:00",
+    batch_id=1, linha=0, id_cliente="1", nome="Teresa Quintanilha", email="tq@correio.test",
+    cpf="907.315.248-66", data_nascimento="1977-06-23", status="ativo", data_evento="2024-01-10 10:00:00",
 )
 # A made-up address of that customer that passes every rule.
 GOOD_ADDRESS = dict(
-    batch_id=1, linha=0, id_endereco="10", id_cliente="1", cep="12345-678", logradouro="Rua A",
-    numero="100", complemento=None, bairro=None, cidade="São Paulo", estado="SP",
+    batch_id=1, linha=0, id_endereco="10", id_cliente="1", cep="70311-045", logradouro="Travessa das Palmeiras",
+    numero="27B", complemento=None, bairro=None, cidade="Olinda", estado="PE",
     data_evento="2024-01-15 12:00:00",
 )
 
@@ -105,8 +105,8 @@ def test_blank(spark, value, expected):
 @pytest.mark.parametrize(
     "value,ok",
     [
-        ("123.456.789-10", True),
-        (" 123.456.789-10\n", True),
+        ("907.315.248-66", True),
+        (" 907.315.248-66\n", True),
         ("١٢٣.456.789-10", True),  # Arabic-Indic digits
         ("123.456.789-1", False),
         ("12345678910", False),
@@ -120,7 +120,7 @@ def test_cpf_mask(spark, value, ok):
 
 @pytest.mark.parametrize(
     "value,ok",
-    [("12345-678", True), ("１２３４５-678", True), ("12345 678", False), ("1234-678", False)],
+    [("70311-045", True), ("１２３４５-678", True), ("12345 678", False), ("1234-678", False)],
 )
 def test_cep_mask(spark, value, ok):
     df = spark.createDataFrame([(value,)], "v string")
@@ -189,3 +189,10 @@ def test_validation_has_no_python_evaluation(spark):
     v = R.validate_addresses(addresses(spark, {}), R.validate_customers(customers(spark, {})))
     plan = v._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_line_end_after_a_number_is_no_number(spark):
+    from strata.functions.parse import text_to_int
+
+    rows = spark.createDataFrame([("12\u0085",), ("12\n",), (" 12 ",)], "v string")
+    assert [r[0] for r in rows.select(text_to_int("v")).collect()] == [None, 12, 12]
