@@ -238,12 +238,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def labelled_documents(spark: SparkSession, sf_dir: str, docs: DataFrame, label: str, folds: int, held_out: int, sample: int = SAMPLE) -> DataFrame:
     """About `sample` documents of each value of a 0/1 column of `labels`, without the held-out fold.
 
-    The labels are sampled before their documents are looked up.
+    The labels are sampled before their documents are looked up, so they are few
+    enough to broadcast, and no text is shuffled.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     labels = labels.where(~in_fold("doc_id", folds, held_out)).groupBy("doc_id").agg(F.max(label).alias(label))
     good, bad = (bounded_sample(labels.where(F.col(label) == value), sample, "doc_id") for value in (1, 0))
-    return docs.join(good.unionByName(bad), "doc_id")
+    return docs.join(F.broadcast(good.unionByName(bad)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
