@@ -11,6 +11,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.upsert import upsert_with_actions
 from strata.plans import jobs as J
 from strata.plans import registry as R
+from strata.plans.versions import StageVersions
 from strata.sources.layers import VersionedTable, workspace
 from strata.sources.sheets import ROW_ID, Sheets
 
@@ -92,64 +93,60 @@ def orphan_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- versioned
 
 
-def _staged(spark: SparkSession, data_dir: str, entity: str, only=None) -> tuple[J.Layout, VersionedTable]:
-    """Land and stage deliveries one by one into a fresh workspace."""
-    sheets = Sheets.read(spark, data_dir)
-    layout = J.Layout(workspace(spark, "stage"))
-    todo = [d for d in J.deliveries(sheets) if only is None or d[0] in only]
-    # Landing is per delivery by construction (owners are matched within a
-    # delivery), so all deliveries land in one pass; staging then merges
-    # them one at a time, each reading only its own raw partition.
-    J.ingest(spark, sheets.only([b for b, _ in todo]), layout)
-    for batch_id, load_date in todo:
-        J.stage_delivery(spark, layout, entity, batch_id, load_date)
-    return layout, J.stage_table(spark, layout, entity)
+def _versions(spark: SparkSession, data_dir: str, entity: str) -> StageVersions:
+    return StageVersions(spark, Sheets.read(spark, data_dir), entity)
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customers after upserting each delivery in load order."""
-    return _staged(spark, data_dir, "clientes")[1].read().select(*R.STAGE_CUSTOMER_COLUMNS)
+    """Current customers after the last delivery; every earlier version is kept as well."""
+    return _versions(spark, data_dir, "clientes").read()
 
 
 def stage_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current addresses after upserting each delivery in load order."""
-    return _staged(spark, data_dir, "enderecos")[1].read().select(*R.STAGE_ADDRESS_COLUMNS)
+    """Current addresses after the last delivery; every earlier version is kept as well."""
+    return _versions(spark, data_dir, "enderecos").read()
+
+
+def _merged_by_delivery(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """Land all deliveries, then merge them one at a time, each from its own raw partition."""
+    sheets = Sheets.read(spark, data_dir)
+    layout = J.Layout(workspace(spark, "stage"))
+    J.ingest(spark, sheets, layout)
+    for batch_id, load_date in J.deliveries(sheets):
+        J.stage_delivery(spark, layout, entity, batch_id, load_date)
+    return J.stage_table(spark, layout, entity).read()
 
 
 def incremental_stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage customers merged one delivery at a time, each step reading only its delivery."""
-    return stage_customers(spark, data_dir)
+    return _merged_by_delivery(spark, data_dir, "clientes").select(*R.STAGE_CUSTOMER_COLUMNS)
 
 
 def incremental_stage_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage addresses merged one delivery at a time, each step reading only its delivery."""
-    return stage_addresses(spark, data_dir)
+    return _merged_by_delivery(spark, data_dir, "enderecos").select(*R.STAGE_ADDRESS_COLUMNS)
 
 
 def stage_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage address table read at its latest committed version."""
+    """The stage address table read at its latest version."""
     return stage_addresses(spark, data_dir)
 
 
 def stage_as_of_version(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
     """The stage address table as it was after load ``version``."""
-    return _staged(spark, data_dir, "enderecos")[1].read(version).select(*R.STAGE_ADDRESS_COLUMNS)
+    return _versions(spark, data_dir, "enderecos").read(version)
 
 
 def stage_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new stage customer table created from the first delivery as version 0."""
     sheets = Sheets.read(spark, data_dir)
-    first = J.deliveries(sheets)[:1]
-    _, table = _staged(spark, data_dir, "clientes", only={b for b, _ in first})
-    return table.read(0).select(*R.STAGE_CUSTOMER_COLUMNS)
+    first = sheets.batches.orderBy("data_processamento", "batch_id").limit(1)
+    return StageVersions(spark, sheets.restricted_to(first), "clientes").read()
 
 
 def stage_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage customer version: its delivery and inserted, updated and total rows."""
-    _, table = _staged(spark, data_dir, "clientes")
-    return table.history().select(
-        "version", "batch_id", "data_processamento", "rows_inserted", "rows_updated", "rows_total"
-    )
+    return _versions(spark, data_dir, "clientes").history()
 
 
 def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,41 +169,37 @@ def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose status changed between consecutive stage versions.
+    """Customers whose status changed between consecutive stage versions."""
+    by_version = Window.partitionBy("id_cliente").orderBy("version")
+    states = _versions(spark, data_dir, "clientes").rows.select(
+        "version", "is_new", F.lag("status").over(by_version).alias("old_status"), F.col("status").alias("new_status")
+    )
+    changed = states.where(~F.col("is_new") & ~F.col("old_status").eqNullSafe(F.col("new_status")))
+    return changed.groupBy("version", "old_status", "new_status").agg(F.count(F.lit(1)).alias("n"))
+
 
-    Computed without materialising every version: each customer's rows are
-    reduced to its best row per delivery, a running maximum over deliveries
-    gives its state after each one, and consecutive states are compared.
-    A customer's state only changes in deliveries where it has rows, so
-    comparing neighbours in its own sequence is enough.
+def stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage version, the customers whose values changed, and which columns did."""
+    by_version = Window.partitionBy("id_cliente").orderBy("version")
+    columns = ["nome", "email", "cpf", "data_nascimento", "status"]
+    before = F.lag(F.struct(*columns)).over(by_version)
+    states = _versions(spark, data_dir, "clientes").rows.withColumn("_before", before).where(~F.col("is_new"))
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in columns]
+    changed = states.select("version", "id_cliente", F.array_compact(F.array(*differing)).alias("changed_columns"))
+    return changed.where(F.size("changed_columns") > 0)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values held for each customer from when to when, however late a record arrived.
+
+    Of records with one time only the highest-ranked counts; one without a time
+    precedes all others. A record that repeats the values before it adds no period.
     """
-    sheets = Sheets.read(spark, data_dir)
-    raw = R.Flow(sheets).raw_customers()
-    typed = R.cast_customers(raw).dropna(subset=["id_cliente"])
-    numbered = sheets.batches.select(
-        "batch_id",
-        (F.row_number().over(Window.orderBy("data_processamento", "batch_id")) - 1).cast("bigint").alias("version"),
-    )
-    rank = F.struct(
-        F.col("data_evento"), F.col("data_processamento"), F.col("batch_id"), F.col("linha")
-    )
-    per_delivery = (
-        typed.join(numbered, "batch_id")
-        .groupBy("id_cliente", "version")
-        .agg(F.max(F.struct(rank.alias("r"), F.col("status").alias("s"))).alias("best"))
-    )
-    w = Window.partitionBy("id_cliente").orderBy("version")
-    states = per_delivery.withColumn(
-        "state", F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("prev", F.lag("state").over(w))
-    changed = states.where(
-        F.col("prev").isNotNull() & ~F.col("prev.s").eqNullSafe(F.col("state.s"))
-    )
-    return (
-        changed.groupBy(
-            "version",
-            F.col("prev.s").alias("old_status"),
-            F.col("state.s").alias("new_status"),
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    values = ["nome", "email", "cpf", "data_nascimento", "status"]
+    typed = R.cast_customers(_flow(spark, data_dir).raw_customers()).dropna(subset=["id_cliente"])
+    records = latest_per_key(typed, ["id_cliente", "data_evento"], R.record_order())
+    in_time = Window.partitionBy("id_cliente").orderBy(F.col("data_evento").asc_nulls_first())
+    records = records.withColumn("_values", F.struct(*values)).withColumn("_before", F.lag("_values").over(in_time))
+    periods = records.where(~F.col("_values").eqNullSafe(F.col("_before")))
+    valid_to = F.lead("data_evento").over(in_time).alias("valid_to")
+    return periods.select("id_cliente", F.col("data_evento").alias("valid_from"), valid_to, *values)
