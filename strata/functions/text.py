@@ -8,6 +8,8 @@ explicit character class so that the JVM regex engine and other engines
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,12 @@ def trim_controls(c: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020."""
     cc = CONTROL_CLASS
     return F.regexp_replace(_col(c), rf"^{cc}+|{cc}+\z", "")
+
+
+def pseudonym(c: Column | str, secret: str) -> Column:
+    """HMAC-SHA-256 of a text under ``secret``, in hex; NULL stays NULL."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.encode(_col(c), "UTF-8")), 256))
+    return F.sha2(F.concat(outer, digest), 256)

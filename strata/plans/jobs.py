@@ -24,6 +24,7 @@ from strata.sources.layers import (
     _exists,
     append_partitioned,
     read_partitioned,
+    workspace,
     write_partitioned_table,
 )
 from strata.sources.sheets import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, ROW_ID, Sheets
@@ -97,6 +98,35 @@ class Layout:
         return f"{self.root}/audit/checks"
 
 
+class StoredFlow(R.Flow):
+    """The same tables, each written to the workspace when first asked for and read from there.
+
+    Whatever builds on them scans the sheets once.
+    """
+
+    def __init__(self, spark: SparkSession, sheets: Sheets):
+        super().__init__(sheets)
+        self._spark, self._root, self._stored = spark, workspace(spark, "flow"), {}
+
+    def _store(self, name: str, table) -> DataFrame:
+        if name not in self._stored:
+            table().write.parquet(f"{self._root}/{name}")
+            self._stored[name] = self._spark.read.parquet(f"{self._root}/{name}")
+        return self._stored[name]
+
+    def validated_customers(self) -> DataFrame:
+        return self._store("validated_customers", super().validated_customers)
+
+    def validated_addresses(self) -> DataFrame:
+        return self._store("validated_addresses", super().validated_addresses)
+
+    def stage_customers(self) -> DataFrame:
+        return self._store("stage_customers", super().stage_customers)
+
+    def stage_addresses(self) -> DataFrame:
+        return self._store("stage_addresses", super().stage_addresses)
+
+
 # ------------------------------------------------------------------- ingest
 
 

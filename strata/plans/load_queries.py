@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.validation import flag_parent, is_valid
 from strata.plans import audit as A
 from strata.plans import jobs as J
 from strata.plans import registry as R
@@ -75,8 +76,8 @@ def stored_layers(spark: SparkSession, layout: J.Layout) -> dict[str, DataFrame]
 
 
 def computed_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The same five tables computed in one pass, without storage."""
-    f = R.Flow(Sheets.read(spark, data_dir))
+    """The same five tables computed in one pass over the sheets."""
+    f = J.StoredFlow(spark, Sheets.read(spark, data_dir))
     return {
         "raw_clientes": f.raw_customers(),
         "raw_enderecos": f.raw_addresses(),
@@ -115,3 +116,41 @@ check_range = _check("check_range")
 check_forbidden_values = _check("check_forbidden_values")
 check_pattern = _check("check_pattern")
 check_parseable = _check("check_parseable")
+
+
+def offending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw address rows behind the postal-code and record-time checks, one per failing field."""
+    raw = R.Flow(Sheets.read(spark, data_dir)).raw_addresses()
+    bad = {
+        "cep": F.col("cep").isNotNull() & ~F.col("cep").rlike(A.STRICT_CEP),
+        "data_evento": ~F.coalesce(A.strict_datetime_ok("data_evento"), F.lit(False)),
+    }
+    found = [F.when(b, F.struct(F.lit(c).alias("campo"), F.col(c).alias("valor"))) for c, b in bad.items()]
+    rows = raw.select("batch_id", "linha", "id_endereco", F.inline(F.array_compact(F.array(*found))))
+    return rows.select("batch_id", "linha", "campo", "id_endereco", "valor")
+
+
+def trace_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered row, and the record that is current for its key."""
+    f = J.StoredFlow(spark, Sheets.read(spark, data_dir))
+    active = R.active_customers(f.stage_customers())
+    shown = flag_parent(f.stage_addresses(), active, ["id_cliente"], "_shown")
+    customers = f.stage_customers().withColumn("_shown", F.col("status").eqNullSafe("ativo"))
+    parts = []
+    for entity, key, typed, current in (
+        ("cliente", "id_cliente", R.cast_customers(f.validated_customers()), customers),
+        ("endereco", "id_endereco", R.cast_addresses(f.validated_addresses()), shown),
+    ):
+        # Rows without a key, or rejected, meet no current record.
+        kept = is_valid() & F.col("id_cliente").isNotNull()
+        rows = typed.select("batch_id", "linha", is_valid().alias("_valid"), F.when(kept, F.col(key)).alias("_key"))
+        now = current.select(F.col(key).alias("_key"), F.col("batch_id").alias("current_batch_id"), F.col("linha").alias("current_linha"), "_shown")
+        itself = (F.col("batch_id") == F.col("current_batch_id")) & (F.col("linha") == F.col("current_linha"))
+        outcome = (
+            F.when(~F.col("_valid"), "rejected").when(F.col("_key").isNull(), "no_key")
+            .when(~itself, "superseded").when(F.col("_shown"), "mart").otherwise("stage")
+        )
+        parts.append(rows.join(now, "_key", "left").select(
+            F.lit(entity).alias("entity"), "batch_id", "linha", outcome.alias("outcome"), "current_batch_id", "current_linha"
+        ))
+    return parts[0].unionByName(parts[1])

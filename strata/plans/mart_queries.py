@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import age_years as age_expr
+from strata.functions.text import pseudonym
 from strata.operators.validation import is_valid
 from strata.plans import jobs as J
 from strata.plans import registry as R
 from strata.sources import catalog as C
-from strata.sources.layers import workspace
+from strata.sources.layers import workspace, write_partitioned_table
 from strata.plans.stage_queries import SPLIT_DATE
+from strata.plans.versions import StageVersions
 from strata.sources.sheets import Sheets
 
 MART_TABLE = "clientes.analytics_clientes"
@@ -23,23 +26,27 @@ def _flow(spark: SparkSession, data_dir: str) -> R.Flow:
     return R.Flow(Sheets.read(spark, data_dir))
 
 
+def _stored_flow(spark: SparkSession, data_dir: str) -> J.StoredFlow:
+    return J.StoredFlow(spark, Sheets.read(spark, data_dir))
+
+
 def _pairs(f: R.Flow) -> DataFrame:
     return R.customer_address_pairs(R.active_customers(f.stage_customers()), f.stage_addresses())
 
 
 def customer_address_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers with each current address; NULL address id when none."""
-    return _pairs(_flow(spark, data_dir)).select("id_cliente", "id_endereco")
+    return _pairs(_stored_flow(spark, data_dir)).select("id_cliente", "id_endereco")
 
 
 def mart_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's twelve columns before defaults."""
-    return R.mart_projection(_pairs(_flow(spark, data_dir)))
+    return R.mart_projection(_pairs(_stored_flow(spark, data_dir)))
 
 
 def default_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customer and address pairs with -1 for a missing address id."""
-    p = _pairs(_flow(spark, data_dir))
+    p = _pairs(_stored_flow(spark, data_dir))
     return p.select("id_cliente", R.default_key("id_endereco").alias("id_endereco"))
 
 
@@ -74,13 +81,13 @@ def age_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored mart state with its reporting code."""
-    m = _flow(spark, data_dir).stored_mart()
+    m = _stored_flow(spark, data_dir).stored_mart()
     return m.select("estado").distinct().select("estado", R.recode("estado").alias("estado_report"))
 
 
 def build_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart over all deliveries, overwrite its folder by state, read it back."""
-    f = _flow(spark, data_dir)
+    f = _stored_flow(spark, data_dir)
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
     return J.write_mart(spark, f.mart(), path)
 
@@ -90,8 +97,8 @@ def mart_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = Sheets.read(spark, data_dir)
     early = sheets.batches.where(F.col("data_processamento") < F.lit(SPLIT_DATE))
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
-    J.write_mart(spark, R.Flow(sheets.restricted_to(early)).mart(), path)
-    return J.write_mart(spark, R.Flow(sheets).mart(), path)
+    J.write_mart(spark, J.StoredFlow(spark, sheets.restricted_to(early)).mart(), path)
+    return J.write_mart(spark, J.StoredFlow(spark, sheets).mart(), path)
 
 
 def compact_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,7 @@ def publish_mart(spark: SparkSession, data_dir: str) -> str:
     Each build has a table name of its own, so a later build changes nothing
     that reads an earlier one.
     """
-    f = _flow(spark, data_dir)
+    f = _stored_flow(spark, data_dir)
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
     J.write_mart(spark, f.mart(), path)
     table = f"{MART_TABLE}_{uuid.uuid4().hex}"
@@ -126,20 +133,20 @@ def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """State report rows with their position, largest count first."""
-    rep = R.state_report(_flow(spark, data_dir).stored_mart())
+    rep = R.state_report(_stored_flow(spark, data_dir).stored_mart())
     w = Window.orderBy(F.col("total_clientes").desc(), F.col("estado").asc_nulls_first())
     return rep.select(F.row_number().over(w).cast("bigint").alias("position"), "estado", "total_clientes")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` mart rows by (id_cliente, id_endereco)."""
-    m = _flow(spark, data_dir).stored_mart()
+    m = _stored_flow(spark, data_dir).stored_mart()
     return m.orderBy("id_cliente", "id_endereco").limit(n)
 
 
 def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per reported state (HyperLogLog++, 1% error)."""
-    m = _flow(spark, data_dir).stored_mart()
+    m = _stored_flow(spark, data_dir).stored_mart()
     return m.groupBy(R.recode("estado").alias("estado")).agg(
         F.approx_count_distinct("id_cliente", rsd=0.01).alias("customers")
     )
@@ -147,7 +154,7 @@ def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and 90th-percentile age per reported state."""
-    m = _flow(spark, data_dir).stored_mart()
+    m = _stored_flow(spark, data_dir).stored_mart()
     pct = F.percentile_approx("idade", [0.5, 0.9], 10000)
     return (
         m.groupBy(R.recode("estado").alias("estado"))
@@ -158,9 +165,9 @@ def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each layer of a load, from input to mart."""
-    f = _flow(spark, data_dir)
+    f = _stored_flow(spark, data_dir)
     vc = f.validated_customers()
-    va = R.validate_addresses(f.addresses(), vc)
+    va = f.validated_addresses()
     stage_c = f.stage_customers()
     mart = f.mart()
 
@@ -185,6 +192,73 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def masked_mart(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The mart with pseudonyms for names, e-mails and taxpayer numbers, stored by state.
+
+    Pseudonyms are keyed by ``secret``, else by the session's
+    ``strata.mask.secret``. Without either, a new random key is drawn, and the
+    pseudonyms of this run match those of no other.
+    """
+    secret = secret or spark.conf.get("strata.mask.secret", None) or secrets.token_hex(32)
+    mart = _stored_flow(spark, data_dir).stored_mart().drop("data_nascimento", "logradouro")
+    masked = mart.withColumns({c: pseudonym(c, f"{c}:{secret}") for c in ("nome", "email", "cpf")})
+    path = f"{workspace(spark, 'masked')}/analytics_clientes"
+    write_partitioned_table(masked, path, "estado")
+    return spark.read.schema(masked.schema).parquet(path).select(*masked.columns)
+
+
+def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows and mean age per reported state after every delivery.
+
+    Customers and addresses carry the versions they held in. A mart row starts
+    where both hold and ends with the first of them, so each adds to the counts
+    once and is taken off once, and no mart is built per delivery.
+    """
+    sheets = Sheets.read(spark, data_dir)
+    people, homes = (StageVersions(spark, sheets, entity) for entity in ("clientes", "enderecos"))
+    by_version = Window.partitionBy("id_cliente").orderBy("version")
+
+    # Runs of versions in which a customer was active at one age.
+    person = F.struct(F.col("status").eqNullSafe("ativo").alias("active"), age_expr("data_nascimento", R.DEFAULT_AS_OF).alias("idade"))
+    states = people.rows.select("id_cliente", "version", person.alias("_now"))
+    states = states.withColumn("_before", F.lag("_now").over(by_version)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    active = states.select(
+        "id_cliente", F.col("version").alias("_from"), F.lead("version").over(by_version).alias("_to"), "_now.*"
+    ).where("active")
+
+    # Runs of versions in which a customer had no address.
+    moves = F.inline(F.array(
+        F.struct(F.col("version"), F.lit(1).alias("n")), F.struct(F.col("replaced_in").alias("version"), F.lit(-1).alias("n"))
+    ))
+    moved = homes.rows.select("id_cliente", moves).where("version is not null")
+    start = active.select("id_cliente").distinct().select("id_cliente", F.lit(0).cast("bigint").alias("version"), F.lit(0).alias("n"))
+    held = moved.unionByName(start).groupBy("id_cliente", "version").agg(F.sum("n").alias("n"))
+    held = held.select("id_cliente", "version", F.lead("version").over(by_version).alias("replaced_in"), F.sum("n").over(by_version).alias("n"))
+    state = F.when(F.col("estado") != "", R.recode("estado"))
+    spans = homes.rows.select("id_cliente", "version", "replaced_in", F.coalesce("estado", F.lit(R.NO_STATE)).alias("estado")).unionByName(
+        held.where("n = 0").select("id_cliente", "version", "replaced_in", F.lit(R.NO_STATE).alias("estado"))
+    )
+
+    begin, end = F.greatest("_from", "version"), F.least("_to", "replaced_in")
+    shown = active.join(spans, "id_cliente").select(state.alias("estado"), "idade", begin.alias("_begin"), end.alias("_end"))
+    shown = shown.where("_end is null or _begin < _end")
+    steps = shown.select("estado", "idade", F.inline(F.array(
+        F.struct(F.col("_begin").alias("version"), F.lit(1).alias("n")), F.struct(F.col("_end").alias("version"), F.lit(-1).alias("n"))
+    ))).where("version is not null")
+    steps = steps.groupBy("estado", "version").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("idade")).alias("years"), F.sum(F.when(F.col("idade").isNotNull(), F.col("n"))).alias("aged")
+    )
+    by_state = Window.partitionBy("estado").orderBy("version")
+    after = F.coalesce(F.lead("version").over(by_state), F.lit(people.deliveries.count()))
+    totals = steps.select(
+        "estado", "version", after.alias("_after"), F.sum("n").over(by_state).alias("total_clientes"),
+        F.round(F.try_divide(F.sum("years").over(by_state), F.sum("aged").over(by_state)), 1).alias("idade_media"),
+    ).where("total_clientes > 0")
+    # A delivery that changes nothing repeats the figures before it.
+    every = totals.withColumn("version", F.explode(F.sequence("version", F.col("_after") - 1)))
+    return every.join(people.deliveries, "version").select("version", "data_processamento", "estado", "total_clientes", "idade_media")
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count of every address sheet column, in one pass over all stored rows."""
     a = Sheets.read(spark, data_dir).addresses

@@ -60,6 +60,9 @@ CUSTOMER_RULES = [
     Rule("email", None, email_ok, BAD_FORMAT),
 ]
 
+# The same rules where an e-mail must be given.
+CUSTOMER_RULES_WITH_EMAIL = [*CUSTOMER_RULES[:-1], Rule("email", BAD_FORMAT, email_ok, BAD_FORMAT)]
+
 # The owner rule reads the flag added by joining the delivery's accepted
 # customers (see strata.plans.registry.validate_addresses).
 ADDRESS_RULES = [

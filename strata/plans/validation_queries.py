@@ -6,7 +6,7 @@ returns a lazy DataFrame. Rows landed twice count once everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parse import is_calendar_date, is_datetime
@@ -198,3 +198,26 @@ def late_parent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_first") < F.col("_pos")).alias("in_earlier"),
         (F.col("_last") > F.col("_pos")).alias("in_later"),
     )
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month, how often each field and reason got rows rejected, and their share of all rejects."""
+    f = _flow(spark, data_dir)
+    vc = f.validated_customers()
+    va = R.validate_addresses(f.addresses(), vc)
+    month = F.trunc("data_processamento", "month").alias("month")
+    months = f.sheets.batches.select("batch_id", month)
+    errors = vc.select("batch_id", "_errors", F.lit("cliente").alias("entity")).unionByName(
+        va.select("batch_id", "_errors", F.lit("endereco").alias("entity"))
+    )
+    # A rejected row counts once under the empty field, and once under each failing one.
+    fields = F.transform("_errors", lambda e: F.struct(e["campo"].alias("campo"), e["motivo"].alias("motivo")))
+    nothing = F.array(F.struct(F.lit("").alias("campo"), F.lit("").alias("motivo")))
+    counts = (
+        errors.where(~is_valid()).select("batch_id", "entity", F.inline(F.concat(nothing, fields)))
+        .groupBy("batch_id", "entity", "campo", "motivo").agg(F.count(F.lit(1)).alias("n"))
+        .join(months, "batch_id").groupBy("month", "entity", "campo", "motivo").agg(F.sum("n").alias("n"))
+    )
+    rejected = F.max(F.when(F.col("campo") == "", F.col("n"))).over(Window.partitionBy("month", "entity"))
+    shares = counts.withColumn("rejected_rows", rejected).where("campo != ''")
+    return shares.select("month", "entity", "campo", "motivo", "n", "rejected_rows", (F.col("n") / F.col("rejected_rows")).alias("share"))

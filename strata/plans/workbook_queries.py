@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.validation import is_valid, reasons
+from strata.operators.validation import annotate, is_valid, reasons
 from strata.plans import registry as R
+from strata.plans.rules import CUSTOMER_RULES_WITH_EMAIL
 from strata.sources.layers import append_partitioned, workspace
 from strata.sources.sheets import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, read_table
 from strata.sources.workbooks import scan_workbooks
@@ -34,6 +35,13 @@ def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_rows(workbook_scan(spark, data_dir), "clientes", CUSTOMER_COLUMNS, CUSTOMER_EXTRA)
 
 
+def validate_workbook_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer row of the workbooks: valid and the rejection reasons, with e-mail required."""
+    rows = sheet_rows(workbook_scan(spark, data_dir), "clientes", CUSTOMER_COLUMNS)
+    v = annotate(rows, CUSTOMER_RULES_WITH_EMAIL)
+    return v.select("path", "linha", is_valid().alias("valid"), reasons().alias("motivo_rejeicao"))
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode, validate per workbook, land accepted rows and rejects; counts per workbook.
 
