@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.validation import split
+from strata.operators.validation import flag_parent, is_valid, split
 from strata.plans import registry as R
+from strata.plans.rules import CUSTOMER_REPAIRS, NO_CUSTOMER
 from strata.sources.layers import (
     Ledger,
     VersionedTable,
@@ -346,3 +347,61 @@ def full_load(
     if not rebuilt:
         build_mart_from_stage(spark, layout, run_ts, as_of)
     return read_mart(spark, layout.mart)
+
+
+# ------------------------------------------------------------ second chances
+
+
+def land_rejects(spark: SparkSession, layout: Layout, entity: str, rows: DataFrame) -> DataFrame:
+    """Move rows from the rejects to raw, and return them as landed.
+
+    ``rows`` are rejected rows, with their text as it is to be landed. They are
+    stored first, and so are the rejects that stay, so a stop at any point
+    loses no row; a row that is in raw already isn't landed again.
+    """
+    kept = workspace(spark, "rejects")
+    rows.write.parquet(f"{kept}/landed")
+    rows = spark.read.parquet(f"{kept}/landed")
+    if rows.isEmpty():
+        return rows
+    landed = read_raw(spark, layout, entity).select(*ROW_ID)
+    columns = RAW_SCHEMAS[entity].fieldNames()
+    append_partitioned(rows.select(*columns).join(landed, ROW_ID, "left_anti"), layout.raw(entity), LOAD_DATE.name)
+    rest = read_rejects(spark, layout, entity).join(rows.select(*ROW_ID), ROW_ID, "left_anti")
+    rest.write.parquet(f"{kept}/rest")
+    write_partitioned_table(spark.read.parquet(f"{kept}/rest"), layout.rejects(entity), LOAD_DATE.name)
+    return rows
+
+
+def replay_late_addresses(
+    spark: SparkSession,
+    layout: Layout,
+    run_ts: dt.datetime = R.DEFAULT_RUN_TS,
+    as_of: dt.date = R.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Land addresses rejected only because another delivery brought their owner; return the new mart.
+
+    The replayed rows are merged into a further stage version. Without any,
+    raw and stage stay as they are.
+    """
+    late = read_rejects(spark, layout, "enderecos").where(F.col("motivo_rejeicao") == f"id_cliente: {NO_CUSTOMER}")
+    late = flag_parent(late, read_raw(spark, layout, "clientes"), ["id_cliente"], "_found").where("_found").drop("_found")
+    late = land_rejects(spark, layout, "enderecos", late)
+    if not late.isEmpty():
+        table = stage_table(spark, layout, "enderecos")
+        incoming = R.stage_addresses(late, run_ts)
+        merged = merge_with_guard(table.read(), incoming, STAGE_KEYS["enderecos"], R.record_order(), run_ts)
+        table.commit(merged, -1, run_ts.date())
+    return build_mart_from_stage(spark, layout, run_ts, as_of)
+
+
+def repair_rejected_customers(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Land rejected customers whose faults are slips of format, with the repaired fields listed."""
+    failing = R.validate_customers(read_rejects(spark, layout, "clientes"))
+    fields = {c: fix(F.col(c)) for c, fix in CUSTOMER_REPAIRS.items()}
+    named = F.transform("_errors", lambda e: e["campo"])
+    fixed = failing.withColumns({f"_{c}": F.when(F.array_contains(named, c), new).otherwise(F.col(c)) for c, new in fields.items()})
+    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in fields]
+    fixed = fixed.withColumn("repaired", F.array_compact(F.array(*changed))).withColumns({c: F.col(f"_{c}") for c in fields})
+    passed = R.validate_customers(fixed.drop("_errors", *[f"_{c}" for c in fields])).where(is_valid())
+    return land_rejects(spark, layout, "clientes", passed.select(*RAW_SCHEMAS["clientes"].fieldNames(), "repaired"))

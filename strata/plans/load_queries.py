@@ -64,6 +64,20 @@ def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.full_load(spark, sheets, layout)
 
 
+def replay_late_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries, then land the addresses whose owner came in another one; return the mart."""
+    layout = _layout(spark, "replay")
+    J.full_load(spark, Sheets.read(spark, data_dir), layout, build_mart_each=False)
+    return J.replay_late_addresses(spark, layout)
+
+
+def repair_rejected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all deliveries, then the rejected customers that a change of format makes valid."""
+    layout = _layout(spark, "repair")
+    J.ingest(spark, Sheets.read(spark, data_dir), layout)
+    return J.repair_rejected_customers(spark, layout)
+
+
 def stored_layers(spark: SparkSession, layout: J.Layout) -> dict[str, DataFrame]:
     """The five audited tables of a loaded registry, read from storage."""
     return {

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strata.functions.parse import is_calendar_date, is_datetime
-from strata.functions.text import strip_space
+from strata.functions.text import WHITESPACE_CLASS, blank, strip_space
 from strata.operators.validation import Rule
 
 # Messages of the rule sets, as stored in motivo_rejeicao.
@@ -72,3 +72,35 @@ ADDRESS_RULES = [
     Rule("data_evento", BAD_DATE, is_datetime, BAD_DATE),
 ]
 
+
+# ------------------------------------------------------------------ repairs
+
+TIME_OF_DAY = r"([ T]([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])?"
+DAY_FIRST = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){TIME_OF_DAY}\z"
+YEAR_FIRST = rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){TIME_OF_DAY}\z"
+
+
+def repaired_cpf(c: Column) -> Column:
+    """Eleven digits with any dots, hyphens and white space, written in the mask."""
+    digits = F.regexp_replace(c, rf"[.\-{WHITESPACE_CLASS}]", "")
+    masked = F.regexp_replace(digits, "^(...)(...)(...)(..)$", "$1.$2.$3-$4")
+    return F.when(digits.rlike(r"^[0-9]{11}\z"), masked).otherwise(c)
+
+
+def repaired_date(c: Column) -> Column:
+    """A real date written day first, unpadded or with a time of day, as yyyy-MM-dd."""
+    t = strip_space(c)
+    day_first = t.rlike(DAY_FIRST)
+    pattern = [(DAY_FIRST, (3, 2, 1)), (YEAR_FIRST, (1, 2, 3))]
+    dates = [F.concat_ws("-", *[F.lpad(F.regexp_extract(t, p, i), n, "0") for i, n in zip(at, (4, 2, 2))]) for p, at in pattern]
+    date = F.when(day_first, dates[0]).when(t.rlike(YEAR_FIRST), dates[1])
+    return F.when(is_calendar_date(date), date).otherwise(c)
+
+
+# Repairs of customer fields whose fault is a mere slip of format.
+CUSTOMER_REPAIRS = {
+    "email": lambda c: F.when(~blank(c), c),
+    "cpf": repaired_cpf,
+    "data_nascimento": repaired_date,
+    "status": lambda c: F.lower(strip_space(c)),
+}
