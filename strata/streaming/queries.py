@@ -46,4 +46,4 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _stream(spark, data_dir, "customer_sheet", S.CUSTOMER_SHEET_SCHEMA)
     a = _stream(spark, data_dir, "address_sheet", S.ADDRESS_SHEET_SCHEMA)
     path = S.reject_counts_stream(spark, c, a, root)
-    return spark.read.parquet(path).select("entity", "batch_id", "campo", "motivo", "n")
+    return S.read_counts(spark, path)

@@ -133,7 +133,7 @@ def current_customers_stream(
     def upsert(batch: DataFrame, epoch: int) -> None:
         changed = batch.select("id_cliente", "best.row.*").select(
             *[c for c in R.STAGE_CUSTOMER_COLUMNS if c != "data_atualizacao"]
-        )
+        ).persist()
         if table.exists():
             previous = table.read().drop("data_atualizacao")
             kept = previous.join(changed.select("id_cliente"), "id_cliente", "left_anti")
@@ -142,11 +142,17 @@ def current_customers_stream(
             rows = changed
         rows = rows.withColumn("data_atualizacao", F.lit(R.DEFAULT_RUN_TS).cast("timestamp"))
         table.commit(rows.withColumn("_action", F.lit("update")), epoch, dt.date.today())
+        changed.unpersist()
 
     _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/current_customers")
     return table
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The failure counts that :func:`reject_counts_stream` keeps."""
+    return spark.read.parquet(path).where("n > 0").select("entity", "batch_id", "campo", "motivo", "n")
+
+
 def reject_counts_stream(
     spark: SparkSession, customers: DataFrame, addresses: DataFrame, root: str
 ) -> str:
@@ -156,7 +162,8 @@ def reject_counts_stream(
     the deliveries it touched are recomputed from the landed rows of both
     sheets and replace those deliveries' count partitions. An address's
     owner check depends on customers of the same delivery, so a late
-    customer row correctly changes that delivery's address counts.
+    customer row correctly changes that delivery's address counts. Returns the
+    folder of the counts, for :func:`read_counts`.
     """
     cust_path, addr_path = f"{root}/landed/clientes", f"{root}/landed/enderecos"
     counts_path = f"{root}/counts"
@@ -174,6 +181,9 @@ def reject_counts_stream(
             violations(va.select(*ROW_ID, "_errors"), ROW_ID).withColumn("entity", F.lit("endereco"))
         )
         counts = rows.groupBy("entity", "batch_id", "campo", "motivo").agg(F.count(F.lit(1)).alias("n"))
+        # A row without failures per delivery replaces its old counts when none is left.
+        none_left = spark.createDataFrame([(i, 0) for i in ids], "batch_id bigint, n bigint")
+        counts = counts.unionByName(none_left, allowMissingColumns=True)
         (
             counts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
