@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.sampling import bounded_sample
+from strata.llm.textbytes import blocks
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
@@ -27,7 +30,7 @@ LEAST = {"assign": 6, "access": 20, "hex": 24}
 #: Tokens that the automata score; access keys and long hex runs lie in such tokens as well.
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 KINDS = ("assign", "access", "hex", "format")
-#: Labelled credentials of each kind, and ordinary words, that the formats are inferred from at most.
+#: Labelled credentials of each kind that the formats are inferred from, about, at most.
 SAMPLE = 2000
 #: Confidence at which two states of the prefix tree are told apart.
 ALPHA = 0.05
@@ -36,6 +39,11 @@ MARGIN = 1.0
 #: Chance of a character that a state has not seen.
 UNSEEN = 1e-3
 
+#: Characters of tokens.
+CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
+_CODE = np.zeros(256, np.int64)
+_CODE[list(CHARACTERS.encode())] = np.arange(1, len(CHARACTERS) + 1)
+
 Span = tuple[int, int, int]
 
 
@@ -109,7 +117,7 @@ class FormatAutomaton:
         state, total = 0, 0.0
         for char in (*token, ""):
             seen = self.count[state]
-            total += math.log2((1 - UNSEEN) * seen[char] / max(seen.total(), 1) + UNSEEN / 65)
+            total += math.log2((1 - UNSEEN) * seen[char] / max(seen.total(), 1) + UNSEEN / len(CHARACTERS))
             state = self.next[state].get(char, 0)
         return total / (len(token) + 1)
 
@@ -117,21 +125,22 @@ class FormatAutomaton:
 class Formats:
     """The inferred formats, the model of ordinary words, and the score from which a token is a secret."""
 
-    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
+    def __init__(self, credentials: dict[str, list[str]], pairs: dict[str, int]):
         fitted = {k: [v for i, v in enumerate(sorted(x)) if i % 4] or x for k, x in credentials.items() if x}
         self.automata = [FormatAutomaton(x) for x in fitted.values()]
-        pairs = Counter(p for w in ordinary for p in zip(w, w[1:], strict=False))
-        firsts = Counter(a for (a, _), n in pairs.items() for _ in range(n))
-        self.pairs = {p: math.log2(0.9 * n / firsts[p[0]] + 0.1 / 65) for p, n in pairs.items()}
+        firsts: Counter = Counter()
+        for pair, n in pairs.items():
+            firsts[pair[0]] += n
+        self.pairs = {p: math.log2(0.9 * n / firsts[p[0]] + 0.1 / len(CHARACTERS)) for p, n in pairs.items()}
+        self.unseen = math.log2(0.1 / len(CHARACTERS))
         held_out = sorted(self.score(v) for x in credentials.values() for i, v in enumerate(sorted(x)) if i % 4 == 0)
-        highest = max((self.score(w) for w in ordinary), default=0.0)
-        self.least = max(MARGIN, highest, held_out[len(held_out) // 20] if held_out else math.inf)
+        self.least = max(MARGIN, held_out[len(held_out) // 20] if held_out else math.inf)
 
     def score(self, token: str) -> float:
         """Bits a character by which the best automaton makes the token likelier than ordinary words do."""
         if not self.automata:
             return -math.inf
-        ordinary = sum(self.pairs.get(p, -9.3) for p in zip(token, token[1:], strict=False)) / max(len(token) - 1, 1)
+        ordinary = sum(self.pairs.get(token[i : i + 2], self.unseen) for i in range(len(token) - 1)) / max(len(token) - 1, 1)
         return max(a.bits(token) for a in self.automata) - ordinary
 
     def spans(self, text: str) -> list[Span]:
@@ -147,29 +156,31 @@ class Formats:
 def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Formats:
     """Infer formats from the credentials that the fixed patterns find in all documents.
 
-    Up to about `sample` distinct ones of each kind are used, and as many ordinary words.
+    Up to about `sample` distinct ones of each kind are used. Ordinary words are
+    known by how often one character follows another, counted over all texts.
     """
 
-    def labelled(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            rows = []
-            for i, value in enumerate(column):
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(kinds: list[str], values: list[str], counts: list[int]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string()), pa.array(counts, pa.int64())], names=["kind", "value", "n"])
+
+        side, pairs = len(CHARACTERS) + 1, np.zeros((len(CHARACTERS) + 1) ** 2, np.int64)
+        for batch in batches:
+            found = []
+            for value in batch.column(0):
                 value = value.as_py() or ""
-                spans, _ = pattern_spans(value)
-                found = [(KINDS[k], ASSIGNED.match(value, s, e)[2] if k == 0 else value[s:e]) for s, k, e in spans]
-                # A long word from the middle of some documents stands for ordinary text.
-                if i % 8 == 0 and not spans:
-                    found += [("word", w) for w in value[len(value) // 2 :][:200].split()[1:-1] if len(w) >= 8]
-                rows.append([{"kind": k, "value": v} for k, v in found])
-            yield pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
-
-    find = F.arrow_udf(labelled, "array<struct<kind: string, value: string>>")
-    found = docs.select(F.explode(find(F.col(text))).alias("found")).select("found.*").distinct().checkpoint()
-    values: dict[str, list[str]] = {k: [] for k in (*LEAST, "word")}
-    for kind in values:
-        for row in bounded_sample(found.where(F.col("kind") == kind), sample, "value").collect():
-            values[kind].append(row.value)
-    return Formats({k: values[k] for k in LEAST}, sorted(values["word"]))
+                found += [(KINDS[k], ASSIGNED.match(value, s, e)[2] if k == 0 else value[s:e]) for s, k, e in pattern_spans(value)[0]]
+            yield rows([k for k, _ in found], [v for _, v in found], [1] * len(found))
+            for block in blocks(batch.column(0)):
+                codes = _CODE[block.data]
+                pairs += np.bincount(codes[:-1] * side + codes[1:], minlength=side**2)
+        first, second = np.nonzero(pairs.reshape(side, side)[1:, 1:])
+        counts = pairs.reshape(side, side)[first + 1, second + 1].tolist()
+        yield rows(["pair"] * len(counts), [CHARACTERS[a] + CHARACTERS[b] for a, b in zip(first, second, strict=True)], counts)
+
+    found = docs.select(text).mapInArrow(labelled, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n")).checkpoint()
+    credentials = {k: [r.value for r in bounded_sample(found.where(F.col("kind") == k), sample, "value").collect()] for k in LEAST}
+    return Formats(credentials, {r.value: r.n for r in found.where("kind = 'pair'").collect()})
 
 
 def find_secrets(docs: DataFrame, text: str = "text", formats: Formats | None = None, mask: str = "[{kind}]") -> DataFrame:
