@@ -131,8 +131,11 @@ class Formats:
         firsts: Counter = Counter()
         for pair, n in pairs.items():
             firsts[pair[0]] += n
-        self.pairs = {p: math.log2(0.9 * n / firsts[p[0]] + 0.1 / len(CHARACTERS)) for p, n in pairs.items()}
-        self.unseen = math.log2(0.1 / len(CHARACTERS))
+        # Every pair is counted once more than seen, so that a rare character says little.
+        size = len(CHARACTERS)
+        self.pairs = {
+            a + b: math.log2(0.9 * (pairs.get(a + b, 0) + 1) / (firsts[a] + size) + 0.1 / size) for a in CHARACTERS for b in CHARACTERS
+        }
         held_out = sorted(self.score(v) for x in credentials.values() for i, v in enumerate(sorted(x)) if i % 4 == 0)
         self.least = max(MARGIN, held_out[len(held_out) // 20] if held_out else math.inf)
 
@@ -140,7 +143,7 @@ class Formats:
         """Bits a character by which the best automaton makes the token likelier than ordinary words do."""
         if not self.automata:
             return -math.inf
-        ordinary = sum(self.pairs.get(token[i : i + 2], self.unseen) for i in range(len(token) - 1)) / max(len(token) - 1, 1)
+        ordinary = sum(self.pairs[token[i : i + 2]] for i in range(len(token) - 1)) / max(len(token) - 1, 1)
         return max(a.bits(token) for a in self.automata) - ordinary
 
     def spans(self, text: str) -> list[Span]:
@@ -157,7 +160,7 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     """Infer formats from the credentials that the fixed patterns find in all documents.
 
     Up to about `sample` distinct ones of each kind are used. Ordinary words are
-    known by how often one character follows another, counted over all texts.
+    known by how often one character follows another, counted over all texts outside of credentials.
     """
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +171,13 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
         for batch in batches:
             found = []
             for value in batch.column(0):
-                value = value.as_py() or ""
-                found += [(KINDS[k], ASSIGNED.match(value, s, e)[2] if k == 0 else value[s:e]) for s, k, e in pattern_spans(value)[0]]
+                value, at = value.as_py() or "", 0
+                for start, k, end in pattern_spans(value)[0]:
+                    found.append((KINDS[k], ASSIGNED.match(value, start, end)[2] if k == 0 else value[start:end]))
+                    # What a credential holds is no ordinary word.
+                    codes = _CODE[np.frombuffer(value[max(start, at) : end].encode(), np.uint8)]
+                    np.subtract.at(pairs, codes[:-1] * side + codes[1:], 1)
+                    at = max(at, end)
             yield rows([k for k, _ in found], [v for _, v in found], [1] * len(found))
             for block in blocks(batch.column(0)):
                 codes = _CODE[block.data]
