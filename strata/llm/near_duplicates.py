@@ -26,8 +26,8 @@ from strata.llm.textbytes import Block, blocks, mix, span_hashes, window_hashes,
 
 TREES = 20
 LABEL = 8
-#: N-grams that a block of a bucket holds, about.
-BLOCK_NGRAMS = 400_000
+#: N-grams and texts that a block of a bucket holds at most, about.
+BLOCK_NGRAMS, BLOCK_TEXTS = 400_000, 1500
 
 _SALTS = np.random.default_rng(7).integers(1, 2**63, TREES * LABEL, dtype=np.uint64) | np.uint64(1)
 
@@ -116,7 +116,8 @@ def _similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
             has = np.zeros((len(sets), step), np.float32)
             has[owner[a:b], column[a:b] - first] = 1
             shared += has @ has.T
-    enough = shared * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
+    # Sets of a and b elements need to share this many of them; whole numbers keep exact ties.
+    enough = shared >= np.ceil((sizes[:, None] + sizes[None, :]) * (threshold / (1 + threshold)) - 1e-6)
     allowed = left[:, None] & right[None, :]
     both = left & right
     allowed &= ~(both[:, None] & both[None, :]) | np.triu(np.ones(shared.shape, bool), 1)
@@ -203,7 +204,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     members = F.bit_xor(F.xxhash64("node")).alias("_xor"), F.sum(F.xxhash64(F.lit(1), "node") % (1 << 32)).alias("_sum")
     buckets = met.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum("size").alias("ngrams"), *members).where("n > 1")
     buckets = buckets.groupBy("n", "ngrams", "_xor", "_sum").agg(F.min(F.struct("tree", "prefix")).alias("at"))
-    buckets = buckets.select("at.*", F.ceil(F.col("ngrams") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    buckets = buckets.select("at.*", F.ceil(F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.col("n") / BLOCK_TEXTS)).cast("int").alias("blocks"))
     candidates = met.join(buckets, ["tree", "prefix"]).select("tree", "prefix", "node", "blocks").checkpoint()
 
     wanted = nodes.join(candidates.select("node").distinct(), "node", "left_semi")

@@ -108,6 +108,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert [found[i].n_links for i in range(len(sets))] == [sum(i in pair for pair in linked) for i in range(len(sets))]
 
 
+def test_pairs_just_at_the_threshold_are_similar():
+    other, all_of_them = np.array([2**60], np.uint64), np.ones(3, bool)
+    for k in range(1, 200):
+        sets = [np.arange(9 * k, dtype=np.uint64), np.arange(k, 10 * k, dtype=np.uint64), other]
+        a, b = near_duplicates._similar_pairs(sets, all_of_them, all_of_them, 0.8)
+        assert (a.tolist(), b.tolist()) == ([0], [1])
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, [float(x) for x in draw.normal(0, 0.3, 8).round(1)]) for i in range(600)]
