@@ -32,7 +32,7 @@ ROUNDS = 200
 PREFIXES = (4, 5, 6, 7, 8)
 #: Least number of sampled documents with a feature.
 MIN_DOCS = 8
-CACHED = 300_000
+CACHED = 50_000
 
 _SYMBOLS = 28
 _SYMBOL = np.zeros(256, np.int64)
