@@ -100,7 +100,8 @@ def _similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     """Pairs of a left and a later or right set whose Jaccard similarity reaches the threshold."""
     sizes = np.array([len(s) for s in sets], float)
     if len(sets) == 2:
-        shared = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]], float)
+        # Either set may be the left one.
+        shared = np.full((2, 2), len(np.intersect1d(*sets, assume_unique=True)), float)
     else:
         _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), sizes.astype(int))

@@ -116,6 +116,13 @@ def test_pairs_just_at_the_threshold_are_similar():
         assert (a.tolist(), b.tolist()) == ([0], [1])
 
 
+def test_two_texts_of_different_blocks_are_compared_in_either_order():
+    sets, first = [np.arange(100, dtype=np.uint64), np.arange(5, 100, dtype=np.uint64)], np.array([True, False])
+    for left in (first, ~first):
+        a, b = near_duplicates._similar_pairs(sets, left, ~left, 0.8)
+        assert (a.tolist(), b.tolist()) == (np.flatnonzero(left).tolist(), np.flatnonzero(~left).tolist())
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, [float(x) for x in draw.normal(0, 0.3, 8).round(1)]) for i in range(600)]
