@@ -43,12 +43,15 @@ class Blocks:
         self.low, self.high = np.minimum.reduceat(vectors, self.starts), np.maximum.reduceat(vectors, self.starts)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-        """(query, vector, score) of each query's k best vectors other than itself, ties to the smaller id."""
+        """(query, vector, score) of the k best vectors for each row of `queries`, without those of its own id, ties to the smaller id.
+
+        A vector that several rows of one query find is returned once, with its best score.
+        """
         bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
         order = np.argsort(-bounds, axis=1, kind="stable")
         ends = np.append(self.starts[1:], len(self.ids))
         best_scores = np.full((len(ids), k), -np.inf)
-        best_ids = np.full((len(ids), k), np.iinfo(np.int64).max)
+        best_rows = np.zeros((len(ids), k), np.int64)
         active = np.arange(len(ids))
         for turn in range(order.shape[1]):
             # A bound equal to the k-th score may still hide a smaller id.
@@ -61,11 +64,15 @@ class Blocks:
                 scores = queries[rows] @ self.vectors[a:b].T
                 scores[self.ids[a:b] == ids[rows, None]] = -np.inf
                 scores = np.concatenate([best_scores[rows], scores], axis=1)
-                found = np.concatenate([best_ids[rows], np.broadcast_to(self.ids[a:b], (len(rows), b - a))], axis=1)
-                top = np.lexsort((found, -scores), axis=1)[:, :k]
-                best_scores[rows], best_ids[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
-        for i, j in np.argwhere(best_scores > -np.inf):
-            yield ids[i], best_ids[i, j], best_scores[i, j]
+                found = np.concatenate([best_rows[rows], np.broadcast_to(np.arange(a, b), (len(rows), b - a))], axis=1)
+                top = np.lexsort((self.ids[found], -scores), axis=1)[:, :k]
+                best_scores[rows], best_rows[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
+        filled = best_scores > -np.inf
+        query, row, score = np.repeat(ids, filled.sum(axis=1)), best_rows[filled], best_scores[filled]
+        order = np.lexsort((-score, row, query))
+        query, row, score = query[order], row[order], score[order]
+        new = np.append(True, (query[1:] != query[:-1]) | (row[1:] != row[:-1]))[: len(row)]
+        yield from zip(query[new], self.ids[row[new]], score[new], strict=True)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector: str = "embedding", levels: int = LEVELS) -> DataFrame:
@@ -75,14 +82,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     floor(levels * x). Returns `query_id`, `rank` (from 1), `vec_id` and `score`,
     with ties to the smaller id; a vector is no result of the query with its own
     id. Vectors that are null or hold null or non-finite components take no part,
-    and neither do rows without an id. Repeated rows are results of their own.
-    Empty tables give no rows.
+    and neither do rows without an id. Repeated rows of `vectors` are results of
+    their own; repeated rows of `queries` count once. An id with several vectors
+    in `queries` is one query, which scores a vector by the best of them. Empty
+    tables give no rows.
 
     Every range of vectors meets every batch of queries in one task, which
-    returns k rows for each query.
+    returns k rows for each vector of a query.
     """
     prepared = vectors.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector), levels).alias("v")).where("id is not null and v is not null")
-    asked = queries.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector), levels).alias("v")).where("id is not null and v is not null")
+    asked = queries.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector), levels).alias("v")).where("id is not null and v is not null").distinct()
     ranges, batches = prepared.count() // RANGE + 1, asked.count() // BATCH + 1
     # Vectors of one direction go to one range, and on to one block, unless there are too many of them.
     parts = F.sequence(F.lit(0), F.lit(batches - 1))

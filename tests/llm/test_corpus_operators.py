@@ -137,6 +137,22 @@ def test_top_k_equals_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_top_k_of_repeated_queries_and_of_ids_with_several_vectors(spark):
+    draw = np.random.default_rng(5)
+    whole = draw.integers(-90, 90, (400, 6))
+    table = "vec_id long, embedding array<double>"
+    # The last vector is there twice, and both rows are results.
+    rows = [(i, [float(x) / 256 for x in v]) for i, v in enumerate(whole)]
+    vectors = spark.createDataFrame([*rows, rows[-1]], table)
+    asked = spark.createDataFrame([rows[7], rows[7], rows[7], (8, rows[8][1]), (8, rows[399][1]), (8, rows[399][1])], table)
+    found = block_topk.top_k(vectors, asked, 5).orderBy("query_id", "rank").collect()
+    expected = []
+    for q, of in ((7, [7]), (8, [8, 399])):
+        best = sorted((-int(max(whole[i] @ whole[v] for v in of)), i) for i in [*range(400), 399] if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert [tuple(r) for r in found] == expected
+
+
 def test_network_gradients_and_languages(spark):
     model, draw = language_id.ByteGRU(["x", "y"], hidden=3), np.random.default_rng(2)
     data, target, valid = draw.integers(0, 256, (7, 4)).astype(np.uint8), draw.integers(0, 2, 4), draw.random((7, 4)) < 0.8
