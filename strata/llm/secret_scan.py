@@ -3,8 +3,9 @@
 Credentials that the patterns find label themselves with their kind. From them
 one probabilistic automaton per kind is inferred: their prefix tree, whose
 states are merged wherever the characters that follow are statistically
-compatible. Every other long token is then scored by how much likelier the best
-automaton makes it than ordinary words do.
+compatible. Every other token as long as the shortest of these credentials is
+then scored by how much likelier the best automaton makes it than ordinary
+words do.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]+")
 LEAST = {"assign": 6, "access": 20, "hex": 24}
-#: Tokens that the automata score; access keys and long hex runs lie in such tokens as well.
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+#: Tokens that access keys and long hex runs lie in; the automata score these, and shorter ones if they learned from such.
+LONG = 20
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LONG)
 KINDS = ("assign", "access", "hex", "format")
 #: Labelled credentials of each kind that the formats are inferred from, about, at most.
 SAMPLE = 2000
@@ -38,6 +40,8 @@ ALPHA = 0.05
 MARGIN = 1.0
 #: Chance of a character that a state has not seen.
 UNSEEN = 1e-3
+#: Tokens whose verdict a task remembers, at most.
+CACHED = 50_000
 
 #: Characters of tokens.
 CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
@@ -47,17 +51,16 @@ _CODE[list(CHARACTERS.encode())] = np.arange(1, len(CHARACTERS) + 1)
 Span = tuple[int, int, int]
 
 
-def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """Spans (start, kind, end) of the fixed patterns in order, and the long tokens."""
+def pattern_spans(text: str) -> list[Span]:
+    """Spans (start, kind, end) of the fixed patterns in order."""
     spans = []
     if "=" in text or ":" in text:
         spans += [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= LEAST["assign"]]
-    tokens = [m.span() for m in TOKEN.finditer(text)]
-    for a, b in tokens:
+    for a, b in [m.span() for m in TOKEN.finditer(text)]:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, a, b) if m.end() - m.start() >= LEAST["access"]]
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text, a, b) if m.end() - m.start() >= LEAST["hex"]]
     spans.sort()
-    return spans, tokens
+    return spans
 
 
 class FormatAutomaton:
@@ -138,6 +141,7 @@ class Formats:
         }
         held_out = sorted(self.score(v) for x in credentials.values() for i, v in enumerate(sorted(x)) if i % 4 == 0)
         self.least = max(MARGIN, held_out[len(held_out) // 20] if held_out else math.inf)
+        self.token = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % min([LONG, *[len(v) for x in credentials.values() for v in x]]))
 
     def score(self, token: str) -> float:
         """Bits a character by which the best automaton makes the token likelier than ordinary words do."""
@@ -146,13 +150,18 @@ class Formats:
         ordinary = sum(self.pairs[token[i : i + 2]] for i in range(len(token) - 1)) / max(len(token) - 1, 1)
         return max(a.bits(token) for a in self.automata) - ordinary
 
-    def spans(self, text: str) -> list[Span]:
-        """Spans of the fixed patterns, and of other tokens that have a credential's format."""
-        spans, tokens = pattern_spans(text)
-        added = []
-        for a, b in tokens:
-            if not any(s < b and a < e for s, _, e in spans) and any(c.isdigit() for c in text[a:b]) and self.score(text[a:b]) >= self.least:
-                added.append((a, 3, b))
+    def spans(self, text: str, known: dict[str, bool]) -> list[Span]:
+        """Spans of the fixed patterns, and of other tokens that have a credential's format; `known` remembers which have."""
+        spans, added = pattern_spans(text), []
+        for m in self.token.finditer(text) if self.automata else ():
+            token = m.group()
+            fits = known.get(token)
+            if fits is None:
+                if len(known) >= CACHED:
+                    known.clear()
+                fits = known[token] = self.score(token) >= self.least
+            if fits and not any(s < m.end() and m.start() < e for s, _, e in spans):
+                added.append((m.start(), 3, m.end()))
         return sorted(spans + added) if added else spans
 
 
@@ -172,7 +181,7 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
             found = []
             for value in batch.column(0):
                 value, at = value.as_py() or "", 0
-                for start, k, end in pattern_spans(value)[0]:
+                for start, k, end in pattern_spans(value):
                     found.append((KINDS[k], ASSIGNED.match(value, start, end)[2] if k == 0 else value[start:end]))
                     # What a credential holds is no ordinary word.
                     codes = _CODE[np.frombuffer(value[max(start, at) : end].encode(), np.uint8)]
@@ -208,11 +217,12 @@ def find_secrets(docs: DataFrame, text: str = "text", formats: Formats | None =
     ])
 
     def scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, bool] = {}
         for column in texts:
             rows = []
             for value in column:
                 value = value.as_py() or ""
-                spans, at, parts = formats.spans(value), 0, []
+                spans, at, parts = formats.spans(value, known), 0, []
                 for start, k, end in spans:
                     if end > at:
                         parts += [value[at : max(start, at)], mask.format(kind=KINDS[k]) if start >= at else ""]

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -192,6 +193,21 @@ def test_secret_formats(spark):
     assert [tuple(s) for s in found[2002].spans] == [("assign", 15, 31)]
 
 
+def test_short_credentials_and_those_without_digits_are_found(spark):
+    # Made-up credentials: 12 characters, and 24 capitals.
+    draw = random.Random(8)
+    short = ["".join(draw.choice("0123456789abcdef") for _ in range(12)) for _ in range(200)]
+    capitals = ["".join(draw.choice("BCDFGHJKLMNPQRSTVWXZ") for _ in range(24)) for _ in range(200)]
+    plain = " ".join(sentence(i, 200) for i in range(20))
+    pairs = Counter(a + b for a, b in itertools.pairwise(plain) if " " not in a + b)
+    for credentials, length in ((short, 12), (capitals, 24)):
+        formats = secret_scan.Formats({"assign": credentials[:190]}, pairs)
+        docs = spark.createDataFrame([(i, f"see {c} here", "") for i, c in enumerate(credentials[190:])] + [(10, plain, "")], DOCS)
+        found = {r.doc_id: [tuple(s) for s in r.secrets.spans] for r in secret_scan.find_secrets(docs, formats=formats).collect()}
+        assert found.pop(10) == []
+        assert sum(f == [("format", 4, 4 + length)] for f in found.values()) >= 8
+
+
 def test_quality_views(spark):
     rows = [(i, sentence(i) if i % 2 else "BUY!! NOW!! " * 20, "en", f"s{i % 3}", i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int").withColumn("n_chars", F.length("text"))
