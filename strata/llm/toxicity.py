@@ -2,8 +2,10 @@
 
 Writers hide words by swapping letters for look-alikes, spacing them out or
 repeating them. Each such word spans a lattice of readings; a Viterbi search
-picks the likeliest under a character trigram model of the whole corpus. The
-restored words are then scored by a boosted list of words and word beginnings.
+picks the likeliest under a character trigram model of the whole corpus. A
+doubled letter may be a disguise or the right spelling, so such a word is read
+both ways. The restored words are then scored by a boosted list of words and
+word beginnings.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27
 _ODD_WORD = re.compile(r"[0-9@$!|+*]|(.)\1\1|\w[^\w\s]\w")
+_DOUBLED = re.compile(r"(.)\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _EDGES = ".,;:!?\"'()[]{}*#$%&|<>-_"
 _SPLIT_LETTERS = re.compile(r"(?:\w[^\w\s])+\w")
@@ -78,8 +81,8 @@ class Restorer:
         return ord(char) - 96 if "a" <= char <= "z" else 27
 
     @staticmethod
-    def lattice(word: str) -> list[tuple[str, ...]]:
-        """For each run of a character in the word, the letters that it may stand for."""
+    def lattice(word: str, longest: int = 2) -> list[tuple[str, ...]]:
+        """For each run of a character in the word, the letters that it may stand for: one or two if it is longer than `longest`."""
         steps, i = [], 0
         while i < len(word):
             j = i
@@ -87,20 +90,27 @@ class Restorer:
                 j += 1
             letters = LOOKALIKES.get(word[i], word[i] if word[i].isalpha() else "")
             if letters:
-                lengths = (1, 2) if j - i > 2 else (j - i,)
+                lengths = (1, 2) if j - i > longest else (j - i,)
                 steps.append(tuple(c * n for c in letters for n in lengths))
             i = j
         return steps
 
-    def word(self, word: str) -> str:
-        """The restored word, in lower case and without punctuation at its ends."""
+    def readings(self, word: str) -> set[str]:
+        """The restored word, in lower case and without punctuation at its ends; also with doubled letters taken for single ones."""
         word = word.strip(_EDGES)
-        if not _ODD_WORD.search(word) or not any(map(str.isalpha, word)):
-            return word
+        odd = _ODD_WORD.search(word)
+        if not (odd or _DOUBLED.search(word)) or not any(map(str.isalpha, word)):
+            return {word}
         if _SPLIT_LETTERS.fullmatch(word):
             word = word[::2]
+        found = {self._likeliest(self.lattice(word)) if odd else word}
+        if _DOUBLED.search(word):
+            found.add(self._likeliest(self.lattice(word, 1)))
+        return found
+
+    def _likeliest(self, lattice: list[tuple[str, ...]]) -> str:
         best = {(0, 0): (0.0, "")}
-        for step in self.lattice(word):
+        for step in lattice:
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, so_far) in best.items():
                 for reading in step:
@@ -183,7 +193,7 @@ class ToxicityModel:
         for word in self.restorer.words(text):
             hits = known.get(word)
             if hits is None:
-                hits = known[word] = tuple(f for f in word_features(self.restorer.word(word)) if f in self.weights)
+                hits = known[word] = tuple({f for r in self.restorer.readings(word) for f in word_features(r) if f in self.weights})
             if hits:
                 found.update(hits)
         return 1 / (1 + math.exp(-2 * max(-20.0, min(20.0, self.bias + sum(map(self.weights.__getitem__, sorted(found)))))))
@@ -201,7 +211,7 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", id_
         for column in texts:
             rows = []
             for value in column:
-                words = {restorer.word(w) for w in restorer.words(value.as_py() or "")}
+                words = {r for w in restorer.words(value.as_py() or "") for r in restorer.readings(w)}
                 rows.append(np.unique(np.array([f for w in words for f in word_features(w)], np.uint32)).tobytes())
             yield pa.array(rows, pa.binary())
 

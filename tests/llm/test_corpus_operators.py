@@ -193,6 +193,18 @@ def test_secret_formats(spark):
     assert [tuple(s) for s in found[2002].spans] == [("assign", 15, 31)]
 
 
+def test_toxicity_sees_through_one_doubled_letter(spark):
+    # The words are made up.
+    rows = [(i, sentence(i, 30) + (" blorkhead" if i % 2 else ""), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs)
+    texts = ["such a bloorkhead", "such a blorkhead", "such a letter"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.toxicity >= 0.5 for r in found] == [True, True, False]
+    # A word that is spelled with two letters keeps them in one reading.
+    assert "zass" in model.restorer.readings("z@ss")
+
+
 def test_short_credentials_and_those_without_digits_are_found(spark):
     # Made-up credentials: 12 characters, and 24 capitals.
     draw = random.Random(8)
