@@ -20,6 +20,9 @@ BLOCK_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+IS_LETTER = np.zeros(256, dtype=bool)
+IS_LETTER[65:91] = IS_LETTER[97:123] = IS_LETTER[0xC3] = True
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -95,6 +98,23 @@ def lines(block: Block) -> Spans:
     return _spans(block, block.data == 10)
 
 
+def letter_runs(block: Block) -> Spans:
+    """Runs of the letters A to Z in either case and of the characters from U+00C0 to U+00FF."""
+    # Those characters are the byte C3 and one more.
+    second = np.concatenate(([False], block.data[:-1] == 0xC3))[: len(block.data)]
+    return _spans(block, ~(IS_LETTER[block.data] | second))
+
+
+def span_values(block: Block, spans: Spans) -> pa.Array:
+    """The bytes of each span."""
+    edges = np.zeros(len(block.data) + 1, np.int8)
+    edges[spans.starts] += 1
+    edges[spans.ends] -= 1
+    offsets = np.concatenate(([0], np.cumsum(spans.ends - spans.starts)))
+    data = block.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    return pa.Array.from_buffers(pa.large_binary(), len(spans.starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
