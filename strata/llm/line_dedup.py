@@ -40,7 +40,8 @@ def drop_common_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id
         *doc, "at", F.xxhash64("key").alias("_h1"), F.xxhash64(F.lit(1), "key").alias("_h2")
     ).checkpoint()
 
-    common = lines.groupBy("_h1", "_h2").agg(F.count_distinct("_d1", "_d2").alias("n")).where(F.col("n") >= least_docs)
+    # Stored, so that Spark can split the rows of a very common line when it joins them.
+    common = lines.groupBy("_h1", "_h2").agg(F.count_distinct("_d1", "_d2").alias("n")).where(F.col("n") >= least_docs).checkpoint()
     marked = lines.join(common, ["_h1", "_h2"], "left_semi").groupBy(*doc).agg(F.sort_array(F.collect_set("at")).alias("_marked"))
 
     # Between a marked line (or the start) and the next (or the end) lies a stretch that stays.
