@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from strata.plans import jobs as J
 from strata.plans import registry as R
 from strata.plans.load_queries import _layout
 from strata.plans.mart_queries import MART_TABLE
+from strata.plans.stage_queries import SPLIT_DATE
+from strata.plans.versions import StageTable
 from strata.sources import catalog as C
 from strata.sources.layers import workspace
 from strata.sources.sheets import Sheets
@@ -41,82 +45,56 @@ def catalog_recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(counts)
 
 
+def current_state_sql(table: StageTable, layout: J.Layout) -> str:
+    """The current state of a stage table as a query over its stored records."""
+    columns = ", ".join(c for c in table.columns if c != "data_atualizacao")
+    return f"""
+        SELECT {columns}, TIMESTAMP '{table.run_ts}' AS data_atualizacao
+        FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY {table.key}
+                ORDER BY data_evento DESC NULLS LAST, data_processamento DESC NULLS LAST, batch_id DESC, linha DESC
+            ) AS place
+            FROM parquet.`{table.path}`
+            WHERE version IN (SELECT version FROM parquet.`{layout.loads}` WHERE step = '{table.entity}')
+        )
+        WHERE place = 1"""
+
+
 def register_layers(spark: SparkSession, layout: J.Layout) -> list[str]:
-    """Register raw, stage and mart of a loaded registry in the catalog."""
-    names = []
-    for entity in ("clientes", "enderecos"):
-        t = f"{DATABASE}.raw_{entity}"
-        C.register_table(spark, t, layout.raw(entity), schema=J.RAW_SCHEMAS[entity],
-                         partition_by=["data_processamento"])
-        C.recover_partitions(spark, t)
-        names.append(t)
-    for entity in ("clientes", "enderecos"):
-        t = f"{DATABASE}.stage_{entity}"
-        table = J.stage_table(spark, layout, entity)
-        latest = table.history().orderBy(F.col("version").desc()).first()
-        C.register_table(spark, t, f"{table.path}/{latest.folder}")
-        names.append(t)
+    """Register raw, stage and mart of a loaded registry in the catalog; a stage table is a view of its current state."""
+    raw, stage = ([f"{DATABASE}.{layer}_{entity}" for entity in J.STAGE_KEYS] for layer in ("raw", "stage"))
+    for name, entity in zip(raw, J.STAGE_KEYS, strict=True):
+        C.register_table(spark, name, layout.raw(entity), schema=J.RAW_SCHEMAS[entity], partition_by=["data_processamento"])
+        C.recover_partitions(spark, name)
+    for name, entity in zip(stage, J.STAGE_KEYS, strict=True):
+        C.register_view(spark, name, current_state_sql(J.stage_table(spark, layout, entity), layout))
     C.register_table(spark, MART_TABLE, layout.mart)
     C.recover_partitions(spark, MART_TABLE)
-    names.append(MART_TABLE)
-    return names
+    return [*raw, *stage, MART_TABLE]
 
 
 def catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, types and partition columns of every layer table after a full load."""
     layout = _layout(spark, "catalog")
     J.full_load(spark, Sheets.read(spark, data_dir), layout)
-    out = None
-    for t in register_layers(spark, layout):
-        d = C.describe_table(spark, t).select(
-            F.lit(t.split(".")[1]).alias("table_name"), "col_name", "data_type", "is_partition"
-        )
-        out = d if out is None else out.unionByName(d)
-    return out
+    described = [
+        C.describe_table(spark, t).select(F.lit(t.split(".")[1]).alias("table_name"), "col_name", "data_type", "is_partition")
+        for t in register_layers(spark, layout)
+    ]
+    return reduce(DataFrame.unionByName, described)
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the mart, re-read its schema and partitions, and report the changes.
+    """Register the mart of the earlier deliveries, rebuild it over all, and align the catalog table with it.
 
-    The table registered before the rebuild is compared with the files
-    after it: one row per added, changed or removed column or partition.
+    Returns one row per added, changed or removed column or partition.
     """
     sheets = Sheets.read(spark, data_dir)
-    from strata.plans.stage_queries import SPLIT_DATE
-
     early = sheets.batches.where(F.col("data_processamento") < F.lit(SPLIT_DATE))
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
     J.write_mart(spark, R.Flow(sheets.restricted_to(early)).mart(), path)
     C.register_table(spark, MART_TABLE, path)
     C.recover_partitions(spark, MART_TABLE)
-    return refresh_table(spark, MART_TABLE, path, lambda: J.write_mart(spark, R.Flow(sheets).mart(), path))
-
-
-def refresh_table(spark: SparkSession, table: str, path: str, rebuild) -> DataFrame:
-    """Run ``rebuild``, then align the catalog table with its folder; return the changes."""
-    before_cols = {c.name: c.dataType for c in spark.catalog.listColumns(table)}
-    before_parts = set(C.partition_values(spark, table))
-    rebuild()
-    files = spark.read.option("mergeSchema", True).parquet(path)
-    after_cols = {f.name: f.dataType.simpleString() for f in files.schema.fields}
-    changes = []
-    for name, typ in after_cols.items():
-        if name not in before_cols:
-            changes.append(("column", name, "added", None, typ))
-        elif before_cols[name] != typ:
-            changes.append(("column", name, "changed", before_cols[name], typ))
-    for name, typ in before_cols.items():
-        if name not in after_cols:
-            changes.append(("column", name, "removed", typ, None))
-    if any(kind == "column" for kind, *_ in changes):
-        spark.sql(f"DROP TABLE {table}")
-        C.register_table(spark, table, path)
-    C.recover_partitions(spark, table)
-    after_parts = set(C.partition_values(spark, table))
-    for p in sorted(after_parts - before_parts):
-        changes.append(("partition", p, "added", None, None))
-    for p in sorted(before_parts - after_parts):
-        changes.append(("partition", p, "removed", None, None))
-    return spark.createDataFrame(
-        changes, "kind string, name string, change string, old_type string, new_type string"
-    )
+    J.write_mart(spark, R.Flow(sheets).mart(), path)
+    return C.refresh_table(spark, MART_TABLE, path)

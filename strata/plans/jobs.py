@@ -1,33 +1,28 @@
 """Layer jobs of the registry: ingest, stage, mart and the full load.
 
-A load takes deliveries in order of load date, then ``batch_id``. For each
-delivery it validates and lands the rows in raw, merges them into a new
-stage version per entity, and rebuilds the mart. Every step is recorded in
-a ledger right after its write, so a restarted load skips what finished.
+A load takes all deliveries that no earlier one has finished, in one pass, and
+each delivery is still judged on its own and gets a stage version of its own, in
+order of load date, then ``batch_id``. A table of loads says which step has
+finished for which delivery, so a load that is started again after a stop
+repeats no finished step, and no row is landed twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.validation import flag_parent, is_valid, split
 from strata.plans import registry as R
 from strata.plans.rules import CUSTOMER_REPAIRS, NO_CUSTOMER
-from strata.sources.layers import (
-    Ledger,
-    VersionedTable,
-    _exists,
-    append_partitioned,
-    read_partitioned,
-    workspace,
-    write_partitioned_table,
-)
+from strata.plans.versions import LOADS_SCHEMA, STAGE_KEYS, StageTable, numbered_deliveries
+from strata.sources.layers import append_partitioned, exists, read_partitioned, workspace, write_partitioned_table
 from strata.sources.sheets import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, ROW_ID, Sheets
 
 
@@ -68,7 +63,6 @@ MART_SCHEMA = T.StructType(
 )
 
 ENTITY_NAMES = {"clientes": "cliente", "enderecos": "endereco"}
-STAGE_KEYS = {"clientes": ["id_cliente"], "enderecos": ["id_endereco"]}
 
 
 @dataclass
@@ -83,6 +77,10 @@ class Layout:
     def rejects(self, entity: str) -> str:
         return f"{self.root}/rejects/{entity}"
 
+    def rejects_copy(self, entity: str) -> str:
+        """A copy of the rejects while these are rewritten."""
+        return f"{self.root}/rejects_copy/{entity}"
+
     def stage(self, entity: str) -> str:
         return f"{self.root}/stage/{entity}"
 
@@ -91,8 +89,8 @@ class Layout:
         return f"{self.root}/mart/analytics_clientes"
 
     @property
-    def ledger(self) -> str:
-        return f"{self.root}/_ledger"
+    def loads(self) -> str:
+        return f"{self.root}/loads"
 
     @property
     def audit(self) -> str:
@@ -128,58 +126,107 @@ class StoredFlow(R.Flow):
         return self._store("stage_addresses", super().stage_addresses)
 
 
+# -------------------------------------------------------------------- loads
+
+
+def finished(spark: SparkSession, layout: Layout, step: str) -> DataFrame:
+    """The loads for which a step has finished: version, delivery and load date."""
+    if not exists(spark, layout.loads):
+        return spark.createDataFrame([], LOADS_SCHEMA)
+    loads = spark.read.schema(f"{LOADS_SCHEMA}, step string").parquet(layout.loads)
+    return loads.where(F.col("step") == step).drop("step").distinct()
+
+
+def finish(loads: DataFrame, layout: Layout, step: str) -> None:
+    loads.withColumn("step", F.lit(step)).write.mode("append").parquet(layout.loads)
+
+
+def next_version(spark: SparkSession, layout: Layout) -> int:
+    last = finished(spark, layout, "received").agg(F.max("version")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def unfinished(spark: SparkSession, layout: Layout, steps: Sequence[str], after: str) -> DataFrame:
+    """The loads that have finished the step ``after`` but not all of ``steps``."""
+    loads = done = finished(spark, layout, after)
+    for step in steps:
+        done = done.join(finished(spark, layout, step).select("version"), "version", "left_semi")
+    return loads.join(done.select("version"), "version", "left_anti").checkpoint()
+
+
+def within_dates(loads: DataFrame) -> Column:
+    """Whether a row is filed under a load date from the first to the last of ``loads``; prunes partitions."""
+    first, last = loads.agg(F.min(LOAD_DATE.name), F.max(LOAD_DATE.name)).first()
+    return F.col(LOAD_DATE.name).between(F.lit(first), F.lit(last))
+
+
 # ------------------------------------------------------------------- ingest
 
+INPUT_COLUMNS = {"clientes": CUSTOMER_COLUMNS, "enderecos": ADDRESS_COLUMNS}
 
-def _absent(rows: DataFrame, landed: DataFrame, load_date: dt.date | None) -> DataFrame:
-    """Rows that a stopped load has not landed yet; all of them without a load date."""
-    if load_date is None:
-        return rows
-    return rows.join(landed.select(*ROW_ID), ROW_ID, "left_anti")
 
+def land(spark: SparkSession, validated: DataFrame, entity: str, batches: DataFrame, layout: Layout) -> None:
+    """Append accepted rows to raw and rejected ones, with their reasons, to the rejects.
+
+    Rows that a stopped load has landed already are left out. A side without
+    rows adds no partition folder and no data file.
+    """
+    restore_rejects(spark, layout, entity)
+    accepted, rejected = split(validated)
+    for rows, schema, read, path in (
+        (accepted, RAW_SCHEMAS[entity], read_raw, layout.raw(entity)),
+        (rejected, REJECT_SCHEMAS[entity], read_rejects, layout.rejects(entity)),
+    ):
+        rows = R.stamp_load_date(rows, batches).select(*schema.fieldNames())
+        if exists(spark, path):
+            rows = rows.join(read(spark, layout, entity, within_dates(batches)).select(*ROW_ID), ROW_ID, "left_anti")
+        append_partitioned(rows, path, LOAD_DATE.name)
 
-def ingest(spark: SparkSession, sheets: Sheets, layout: Layout, resumed: dt.date | None = None) -> None:
-    """Validate the given deliveries and land them: accepted rows to raw, rejects aside.
+
+def ingest(spark: SparkSession, sheets: Sheets, layout: Layout, entities: Sequence[str] = tuple(STAGE_KEYS)) -> None:
+    """Validate deliveries and land their rows.
 
     Each delivery is judged on its own (owners must be accepted customers
-    of the same delivery) even when many are passed at once. A delivery
-    without accepted rows writes nothing. ``resumed`` is the load date of a
-    delivery that an earlier load may have landed in part; its rows already
-    filed under that date are left out.
+    of the same delivery) even when many are passed at once.
     """
-    vc = R.validate_customers(sheets.distinct_customers()).persist(StorageLevel.MEMORY_AND_DISK)
-    va = R.validate_addresses(sheets.distinct_addresses(), vc).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = R.validate_customers(sheets.distinct_customers()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for entity, validated, cols in (
-            ("clientes", vc, CUSTOMER_COLUMNS),
-            ("enderecos", va, ADDRESS_COLUMNS),
-        ):
-            accepted, rejected = split(validated)
-            accepted = R.stamp_load_date(accepted, sheets.batches).select(
-                *ROW_ID, *cols, "data_processamento"
-            )
-            rejected = R.stamp_load_date(rejected, sheets.batches).select(
-                *ROW_ID, *cols, "motivo_rejeicao", "data_processamento"
-            )
-            filed = F.col("data_processamento") == F.lit(resumed)
-            accepted = _absent(accepted, read_raw(spark, layout, entity, filed), resumed)
-            rejected = _absent(rejected, read_rejects(spark, layout, entity, filed), resumed)
-            # An empty side adds no partition folder and no data file.
-            append_partitioned(accepted, layout.raw(entity), "data_processamento")
-            append_partitioned(rejected, layout.rejects(entity), "data_processamento")
+        if "clientes" in entities:
+            land(spark, customers, "clientes", sheets.batches, layout)
+        if "enderecos" in entities:
+            addresses = R.validate_addresses(sheets.distinct_addresses(), customers).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                land(spark, addresses, "enderecos", sheets.batches, layout)
+            finally:
+                addresses.unpersist()
     finally:
-        va.unpersist()
-        vc.unpersist()
+        customers.unpersist()
+
+
+def land_new(spark: SparkSession, sheets: Sheets, layout: Layout, entities: Sequence[str] = tuple(STAGE_KEYS)) -> None:
+    """Land the deliveries that no earlier load has finished landing, and give each a version."""
+    known = finished(spark, layout, "received").select("batch_id")
+    new = numbered_deliveries(sheets.batches.join(known, "batch_id", "left_anti"), next_version(spark, layout)).checkpoint()
+    if not new.isEmpty():
+        finish(new, layout, "received")
+    steps = [f"raw_{entity}" for entity in entities]
+    fresh = unfinished(spark, layout, steps, "received")
+    # A delivery that an earlier load received may be missing from these sheets.
+    fresh = fresh.join(sheets.batches.select("batch_id"), "batch_id", "left_semi").select(*fresh.columns)
+    if not fresh.isEmpty():
+        ingest(spark, sheets.restricted_to(fresh), layout, entities)
+        for step in steps:
+            finish(fresh, layout, step)
 
 
 def read_raw(spark: SparkSession, layout: Layout, entity: str, where=None) -> DataFrame:
-    if not _exists(spark, layout.raw(entity)):
+    if not exists(spark, layout.raw(entity)):
         return spark.createDataFrame([], RAW_SCHEMAS[entity])
     return read_partitioned(spark, layout.raw(entity), RAW_SCHEMAS[entity], where)
 
 
 def read_rejects(spark: SparkSession, layout: Layout, entity: str, where=None) -> DataFrame:
-    if not _exists(spark, layout.rejects(entity)):
+    if not exists(spark, layout.rejects(entity)):
         return spark.createDataFrame([], REJECT_SCHEMAS[entity])
     return read_partitioned(spark, layout.rejects(entity), REJECT_SCHEMAS[entity], where)
 
@@ -207,63 +254,22 @@ def ingest_result(spark: SparkSession, layout: Layout) -> DataFrame:
 
 # -------------------------------------------------------------------- stage
 
-STAGE_FROM_RAW = {"clientes": R.stage_customers, "enderecos": R.stage_addresses}
 
+def stage_table(spark: SparkSession, layout: Layout, entity: str, run_ts: dt.datetime = R.DEFAULT_RUN_TS) -> StageTable:
+    return StageTable(spark, layout.stage(entity), entity, finished(spark, layout, entity), run_ts)
 
-def merge_with_guard(previous: DataFrame | None, incoming: DataFrame, keys, order, run_ts) -> DataFrame:
-    """Merge the latest rows of one delivery into the previous state.
 
-    An incoming row replaces the stored one only when it ranks higher, so
-    the state after the last delivery equals ranking every delivery at
-    once. Every row is re-stamped with the run time. Rows carry
-    ``_action``: ``insert`` for keys new to this version, else ``update``.
-    """
-    incoming = incoming.withColumn("_new", F.lit(True))
-    if previous is None:
-        both = incoming
-    else:
-        both = previous.withColumn("_new", F.lit(False)).unionByName(incoming)
-    existed = F.max((~F.col("_new")).cast("int")).over(Window.partitionBy(*keys))
-    ranked = (
-        both.withColumn("_existed", existed)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") == 1)
-    )
-    return (
-        ranked.withColumn("data_atualizacao", F.lit(run_ts).cast("timestamp"))
-        .withColumn("_action", F.when(F.col("_existed") == 1, "update").otherwise("insert"))
-        .drop("_new", "_existed", "_rank")
-    )
-
-
-def stage_delivery(
-    spark: SparkSession,
-    layout: Layout,
-    entity: str,
-    batch_id: int,
-    load_date: dt.date,
-    run_ts: dt.datetime = R.DEFAULT_RUN_TS,
-) -> int:
-    """Merge one delivery's raw rows into a new version of the stage table.
+def stage_new(spark: SparkSession, layout: Layout, entity: str, run_ts: dt.datetime = R.DEFAULT_RUN_TS) -> StageTable:
+    """Add the landed deliveries that the stage table lacks, one version each; the first load creates the table.
 
-    Reads only that delivery's raw partition (pruned by load date, filtered
-    by ``batch_id``), never earlier ones.
+    Reads only the raw partitions of those deliveries, and none of the table.
     """
-    table = VersionedTable(spark, layout.stage(entity), STAGE_KEYS[entity])
-    raw = read_raw(
-        spark,
-        layout,
-        entity,
-        (F.col("data_processamento") == F.lit(load_date)) & (F.col("batch_id") == F.lit(batch_id)),
-    )
-    incoming = STAGE_FROM_RAW[entity](raw, run_ts)
-    previous = table.read() if table.exists() else None
-    merged = merge_with_guard(previous, incoming, STAGE_KEYS[entity], R.record_order(), run_ts)
-    return table.commit(merged, batch_id, load_date)
-
-
-def stage_table(spark: SparkSession, layout: Layout, entity: str) -> VersionedTable:
-    return VersionedTable(spark, layout.stage(entity), STAGE_KEYS[entity])
+    fresh = unfinished(spark, layout, [entity], f"raw_{entity}")
+    if not fresh.isEmpty():
+        raw = read_raw(spark, layout, entity, within_dates(fresh))
+        stage_table(spark, layout, entity).append(raw.join(fresh.select("batch_id", "version"), "batch_id"))
+        finish(fresh, layout, entity)
+    return stage_table(spark, layout, entity, run_ts)
 
 
 # --------------------------------------------------------------------- mart
@@ -285,94 +291,65 @@ def build_mart_from_stage(
     run_ts: dt.datetime = R.DEFAULT_RUN_TS,
     as_of: dt.date = R.DEFAULT_AS_OF,
 ) -> DataFrame:
-    stage_c = stage_table(spark, layout, "clientes").read()
-    stage_a = stage_table(spark, layout, "enderecos").read()
-    return write_mart(spark, R.build_mart(stage_c, stage_a, run_ts, as_of), layout.mart)
+    customers, addresses = (stage_table(spark, layout, entity, run_ts).read() for entity in STAGE_KEYS)
+    return write_mart(spark, R.build_mart(customers, addresses, run_ts, as_of), layout.mart)
 
 
 # ---------------------------------------------------------------- full load
 
 
-def deliveries(sheets: Sheets):
-    """The deliveries in load order: ``[(batch_id, load_date), ...]``.
-
-    This is the small delivery list, not data rows.
-    """
-    rows = (
-        sheets.batches.select("batch_id", "data_processamento")
-        .orderBy("data_processamento", "batch_id")
-        .collect()
-    )
-    return [(r.batch_id, r.data_processamento) for r in rows]
-
-
 def full_load(
     spark: SparkSession,
     sheets: Sheets,
     layout: Layout,
     run_ts: dt.datetime = R.DEFAULT_RUN_TS,
     as_of: dt.date = R.DEFAULT_AS_OF,
-    only=None,
-    build_mart_each: bool = True,
 ) -> DataFrame:
-    """Load every delivery (or those in ``only``) in order; return the mart.
+    """Take every delivery that is not loaded yet through raw and stage, rebuild the mart and return it.
 
-    Steps already recorded in the ledger are skipped, so calling this again
-    after a stop resumes where it stopped: a delivery whose raw write
-    committed is not validated or appended again, and a stage version is
-    not repeated. Any failing step raises and stops the load.
+    The cost follows the new deliveries, but for the mart, which is built once.
+    Any failing step raises and stops the load; the next call goes on there.
     """
-    ledger = Ledger(spark, layout.ledger)
-    landed = ledger.committed("raw")
-    staged = {e: ledger.committed(f"stage_{e}") for e in STAGE_KEYS}
-    todo = [d for d in deliveries(sheets) if only is None or d[0] in only]
-    # Only the first delivery without a record can have been landed in part.
-    resumed, rebuilt = True, False
-    for batch_id, load_date in todo:
-        if batch_id in landed and all(batch_id in staged[e] for e in STAGE_KEYS):
-            continue
-        if batch_id not in landed:
-            ingest(spark, sheets.only([batch_id]), layout, load_date if resumed else None)
-            ledger.record(batch_id, "raw")
-            resumed = False
-        for entity in STAGE_KEYS:
-            if batch_id not in staged[entity]:
-                table = stage_table(spark, layout, entity)
-                if not (table.exists() and table.has_batch(batch_id)):
-                    stage_delivery(spark, layout, entity, batch_id, load_date, run_ts)
-                ledger.record(batch_id, f"stage_{entity}")
-        if build_mart_each:
-            build_mart_from_stage(spark, layout, run_ts, as_of)
-            rebuilt = True
-    if not rebuilt:
-        build_mart_from_stage(spark, layout, run_ts, as_of)
-    return read_mart(spark, layout.mart)
+    land_new(spark, sheets, layout)
+    for entity in STAGE_KEYS:
+        stage_new(spark, layout, entity, run_ts)
+    return build_mart_from_stage(spark, layout, run_ts, as_of)
 
 
 # ------------------------------------------------------------ second chances
 
 
-def land_rejects(spark: SparkSession, layout: Layout, entity: str, rows: DataFrame) -> DataFrame:
-    """Move rows from the rejects to raw, and return them as landed.
+def restore_rejects(spark: SparkSession, layout: Layout, entity: str) -> None:
+    """Put the rejects back if a stop left them half rewritten; Spark marks a whole folder by ``_SUCCESS``."""
+    copy = layout.rejects_copy(entity)
+    if exists(spark, f"{copy}/_SUCCESS") and not exists(spark, f"{layout.rejects(entity)}/_SUCCESS"):
+        rows = read_partitioned(spark, copy, REJECT_SCHEMAS[entity])
+        write_partitioned_table(rows, layout.rejects(entity), LOAD_DATE.name)
 
-    ``rows`` are rejected rows, with their text as it is to be landed. They are
-    stored first, and so are the rejects that stay, so a stop at any point
-    loses no row; a row that is in raw already isn't landed again.
+
+def second_chance(spark: SparkSession, layout: Layout, entity: str, rows: DataFrame) -> DataFrame:
+    """Append rejected rows, with their text as it is to be landed, to raw, and return them.
+
+    A row that is in raw already isn't landed again. The rows stay in the
+    rejects until :func:`clear_rejects` takes them out, as the last step of a
+    job, so that the job finds them again after a stop.
     """
-    kept = workspace(spark, "rejects")
-    rows.write.parquet(f"{kept}/landed")
-    rows = spark.read.parquet(f"{kept}/landed")
-    if rows.isEmpty():
-        return rows
+    path = f"{workspace(spark, 'rejects')}/{entity}"
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
     landed = read_raw(spark, layout, entity).select(*ROW_ID)
-    columns = RAW_SCHEMAS[entity].fieldNames()
-    append_partitioned(rows.select(*columns).join(landed, ROW_ID, "left_anti"), layout.raw(entity), LOAD_DATE.name)
-    rest = read_rejects(spark, layout, entity).join(rows.select(*ROW_ID), ROW_ID, "left_anti")
-    rest.write.parquet(f"{kept}/rest")
-    write_partitioned_table(spark.read.parquet(f"{kept}/rest"), layout.rejects(entity), LOAD_DATE.name)
+    append_partitioned(rows.select(*RAW_SCHEMAS[entity].fieldNames()).join(landed, ROW_ID, "left_anti"), layout.raw(entity), LOAD_DATE.name)
     return rows
 
 
+def clear_rejects(spark: SparkSession, layout: Layout, entity: str, rows: DataFrame) -> None:
+    """Take ``rows`` out of the rejects. All of these are copied first, so after a stop they are as before."""
+    copy = layout.rejects_copy(entity)
+    write_partitioned_table(read_rejects(spark, layout, entity), copy, LOAD_DATE.name)
+    rest = read_partitioned(spark, copy, REJECT_SCHEMAS[entity]).join(rows.select(*ROW_ID), ROW_ID, "left_anti")
+    write_partitioned_table(rest, layout.rejects(entity), LOAD_DATE.name)
+
+
 def replay_late_addresses(
     spark: SparkSession,
     layout: Layout,
@@ -381,22 +358,26 @@ def replay_late_addresses(
 ) -> DataFrame:
     """Land addresses rejected only because another delivery brought their owner; return the new mart.
 
-    The replayed rows are merged into a further stage version. Without any,
-    raw and stage stay as they are.
+    The replayed rows are a further stage version, which belongs to no delivery.
+    Without any, raw and stage stay as they are.
     """
+    restore_rejects(spark, layout, "enderecos")
     late = read_rejects(spark, layout, "enderecos").where(F.col("motivo_rejeicao") == f"id_cliente: {NO_CUSTOMER}")
     late = flag_parent(late, read_raw(spark, layout, "clientes"), ["id_cliente"], "_found").where("_found").drop("_found")
-    late = land_rejects(spark, layout, "enderecos", late)
+    late = second_chance(spark, layout, "enderecos", late)
     if not late.isEmpty():
-        table = stage_table(spark, layout, "enderecos")
-        incoming = R.stage_addresses(late, run_ts)
-        merged = merge_with_guard(table.read(), incoming, STAGE_KEYS["enderecos"], R.record_order(), run_ts)
-        table.commit(merged, -1, run_ts.date())
+        version = next_version(spark, layout)
+        load = spark.createDataFrame([(version, None, run_ts.date())], LOADS_SCHEMA)
+        finish(load, layout, "received")
+        stage_table(spark, layout, "enderecos").append(late.withColumn("version", F.lit(version)))
+        finish(load, layout, "enderecos")
+        clear_rejects(spark, layout, "enderecos", late)
     return build_mart_from_stage(spark, layout, run_ts, as_of)
 
 
 def repair_rejected_customers(spark: SparkSession, layout: Layout) -> DataFrame:
     """Land rejected customers whose faults are slips of format, with the repaired fields listed."""
+    restore_rejects(spark, layout, "clientes")
     failing = R.validate_customers(read_rejects(spark, layout, "clientes"))
     fields = {c: fix(F.col(c)) for c, fix in CUSTOMER_REPAIRS.items()}
     named = F.transform("_errors", lambda e: e["campo"])
@@ -404,4 +385,7 @@ def repair_rejected_customers(spark: SparkSession, layout: Layout) -> DataFrame:
     changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in fields]
     fixed = fixed.withColumn("repaired", F.array_compact(F.array(*changed))).withColumns({c: F.col(f"_{c}") for c in fields})
     passed = R.validate_customers(fixed.drop("_errors", *[f"_{c}" for c in fields])).where(is_valid())
-    return land_rejects(spark, layout, "clientes", passed.select(*RAW_SCHEMAS["clientes"].fieldNames(), "repaired"))
+    repaired = second_chance(spark, layout, "clientes", passed.select(*RAW_SCHEMAS["clientes"].fieldNames(), "repaired"))
+    if not repaired.isEmpty():
+        clear_rejects(spark, layout, "clientes", repaired)
+    return repaired

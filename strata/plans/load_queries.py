@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,9 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each delivery's accepted customers to raw in load order; read raw back."""
-    sheets = Sheets.read(spark, data_dir)
+    """Append the accepted customers of all deliveries to raw; read raw back. Only the customer sheet is read."""
     layout = _layout(spark, "raw")
-    for batch_id, _ in J.deliveries(sheets):
-        J.ingest(spark, sheets.only([batch_id]), layout)
+    J.ingest(spark, Sheets.read(spark, data_dir), layout, ["clientes"])
     return J.read_raw(spark, layout, "clientes")
 
 
@@ -54,20 +54,19 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart a load that stopped after the deliveries filed before the split date.
 
-    The second call finds those deliveries in the ledger and loads only the
-    rest, so no raw row or stage version is written twice.
+    The second call finds those deliveries in the table of loads and takes only
+    the rest, so no raw row or stage version is written twice.
     """
     sheets = Sheets.read(spark, data_dir)
     layout = _layout(spark, "resume")
-    early = {b for b, d in J.deliveries(sheets) if d < SPLIT_DATE}
-    J.full_load(spark, sheets, layout, only=early)
+    J.full_load(spark, sheets.restricted_to(sheets.batches.where(F.col("data_processamento") < F.lit(SPLIT_DATE))), layout)
     return J.full_load(spark, sheets, layout)
 
 
 def replay_late_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries, then land the addresses whose owner came in another one; return the mart."""
     layout = _layout(spark, "replay")
-    J.full_load(spark, Sheets.read(spark, data_dir), layout, build_mart_each=False)
+    J.full_load(spark, Sheets.read(spark, data_dir), layout)
     return J.replay_late_addresses(spark, layout)
 
 
@@ -89,6 +88,14 @@ def stored_layers(spark: SparkSession, layout: J.Layout) -> dict[str, DataFrame]
     }
 
 
+def stored_files(spark: SparkSession, layout: J.Layout) -> dict[str, DataFrame]:
+    """The files of the same tables with the columns and types that they really have."""
+    paths = {"analytics_clientes": layout.mart}
+    for entity in J.STAGE_KEYS:
+        paths |= {f"raw_{entity}": layout.raw(entity), f"stage_{entity}": layout.stage(entity)}
+    return {name: spark.read.option("mergeSchema", True).parquet(path) for name, path in paths.items()}
+
+
 def computed_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The same five tables computed in one pass over the sheets."""
     f = J.StoredFlow(spark, Sheets.read(spark, data_dir))
@@ -101,17 +108,33 @@ def computed_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+SCHEMA_CHECKS = ["check_columns", "check_types"]
+
+
+def audit_stored(spark: SparkSession, layout: J.Layout, names=A.AUDIT) -> DataFrame:
+    """Checks of a loaded registry; those of columns and types look at the stored files."""
+    by_schema = [n for n in names if n in SCHEMA_CHECKS]
+    by_rows = [n for n in names if n not in SCHEMA_CHECKS]
+    found = [A.audit(spark, stored_files(spark, layout), by_schema)] if by_schema else []
+    found += [A.audit(spark, stored_layers(spark, layout), by_rows)] if by_rows else []
+    return reduce(DataFrame.unionByName, found)
+
+
 def audit_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load, then every invariant over the stored layers, logged to a table."""
     layout = _layout(spark, "audit")
     J.full_load(spark, Sheets.read(spark, data_dir), layout)
-    results = A.audit(spark, stored_layers(spark, layout))
+    results = audit_stored(spark, layout)
     results.coalesce(1).write.mode("append").parquet(layout.audit)
     return spark.read.schema(results.schema).parquet(layout.audit)
 
 
 def _check(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        if name in SCHEMA_CHECKS:
+            layout = _layout(spark, "audit")
+            J.full_load(spark, Sheets.read(spark, data_dir), layout)
+            return audit_stored(spark, layout, [name])
         return A.audit(spark, computed_layers(spark, data_dir), [name])
 
     run.__name__ = name

@@ -16,7 +16,7 @@ from strata.plans import registry as R
 from strata.sources import catalog as C
 from strata.sources.layers import workspace, write_partitioned_table
 from strata.plans.stage_queries import SPLIT_DATE
-from strata.plans.versions import StageVersions
+from strata.plans.versions import numbered_deliveries, stage_deliveries
 from strata.sources.sheets import Sheets
 
 MART_TABLE = "clientes.analytics_clientes"
@@ -215,12 +215,13 @@ def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     once and is taken off once, and no mart is built per delivery.
     """
     sheets = Sheets.read(spark, data_dir)
-    people, homes = (StageVersions(spark, sheets, entity) for entity in ("clientes", "enderecos"))
+    people, homes = (stage_deliveries(spark, sheets, entity).changes() for entity in ("clientes", "enderecos"))
+    deliveries = numbered_deliveries(sheets.batches)
     by_version = Window.partitionBy("id_cliente").orderBy("version")
 
     # Runs of versions in which a customer was active at one age.
     person = F.struct(F.col("status").eqNullSafe("ativo").alias("active"), age_expr("data_nascimento", R.DEFAULT_AS_OF).alias("idade"))
-    states = people.rows.select("id_cliente", "version", person.alias("_now"))
+    states = people.select("id_cliente", "version", person.alias("_now"))
     states = states.withColumn("_before", F.lag("_now").over(by_version)).where(~F.col("_now").eqNullSafe(F.col("_before")))
     active = states.select(
         "id_cliente", F.col("version").alias("_from"), F.lead("version").over(by_version).alias("_to"), "_now.*"
@@ -230,12 +231,12 @@ def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = F.inline(F.array(
         F.struct(F.col("version"), F.lit(1).alias("n")), F.struct(F.col("replaced_in").alias("version"), F.lit(-1).alias("n"))
     ))
-    moved = homes.rows.select("id_cliente", moves).where("version is not null")
+    moved = homes.select("id_cliente", moves).where("version is not null")
     start = active.select("id_cliente").distinct().select("id_cliente", F.lit(0).cast("bigint").alias("version"), F.lit(0).alias("n"))
     held = moved.unionByName(start).groupBy("id_cliente", "version").agg(F.sum("n").alias("n"))
     held = held.select("id_cliente", "version", F.lead("version").over(by_version).alias("replaced_in"), F.sum("n").over(by_version).alias("n"))
     state = F.when(F.col("estado") != "", R.recode("estado"))
-    spans = homes.rows.select("id_cliente", "version", "replaced_in", F.coalesce("estado", F.lit(R.NO_STATE)).alias("estado")).unionByName(
+    spans = homes.select("id_cliente", "version", "replaced_in", F.coalesce("estado", F.lit(R.NO_STATE)).alias("estado")).unionByName(
         held.where("n = 0").select("id_cliente", "version", "replaced_in", F.lit(R.NO_STATE).alias("estado"))
     )
 
@@ -249,14 +250,14 @@ def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("idade")).alias("years"), F.sum(F.when(F.col("idade").isNotNull(), F.col("n"))).alias("aged")
     )
     by_state = Window.partitionBy("estado").orderBy("version")
-    after = F.coalesce(F.lead("version").over(by_state), F.lit(people.deliveries.count()))
+    after = F.coalesce(F.lead("version").over(by_state), F.lit(deliveries.count()))
     totals = steps.select(
         "estado", "version", after.alias("_after"), F.sum("n").over(by_state).alias("total_clientes"),
         F.round(F.try_divide(F.sum("years").over(by_state), F.sum("aged").over(by_state)), 1).alias("idade_media"),
     ).where("total_clientes > 0")
     # A delivery that changes nothing repeats the figures before it.
     every = totals.withColumn("version", F.explode(F.sequence("version", F.col("_after") - 1)))
-    return every.join(people.deliveries, "version").select("version", "data_processamento", "estado", "total_clientes", "idade_media")
+    return every.join(deliveries, "version").select("version", "data_processamento", "estado", "total_clientes", "idade_media")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.upsert import upsert_with_actions
 from strata.plans import jobs as J
 from strata.plans import registry as R
-from strata.plans.versions import StageVersions
-from strata.sources.layers import VersionedTable, workspace
+from strata.plans.versions import LOADS_SCHEMA, StageTable, stage_deliveries
+from strata.sources.layers import workspace
 from strata.sources.sheets import ROW_ID, Sheets
 
 # Deliveries filed before this date stand in for an earlier load.
@@ -93,8 +92,8 @@ def orphan_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- versioned
 
 
-def _versions(spark: SparkSession, data_dir: str, entity: str) -> StageVersions:
-    return StageVersions(spark, Sheets.read(spark, data_dir), entity)
+def _versions(spark: SparkSession, data_dir: str, entity: str) -> StageTable:
+    return stage_deliveries(spark, Sheets.read(spark, data_dir), entity)
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,24 +106,21 @@ def stage_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _versions(spark, data_dir, "enderecos").read()
 
 
-def _merged_by_delivery(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """Land all deliveries, then merge them one at a time, each from its own raw partition."""
-    sheets = Sheets.read(spark, data_dir)
+def _staged_from_raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """Land all deliveries, then stage each from its own raw rows alone."""
     layout = J.Layout(workspace(spark, "stage"))
-    J.ingest(spark, sheets, layout)
-    for batch_id, load_date in J.deliveries(sheets):
-        J.stage_delivery(spark, layout, entity, batch_id, load_date)
-    return J.stage_table(spark, layout, entity).read()
+    J.land_new(spark, Sheets.read(spark, data_dir), layout, [entity])
+    return J.stage_new(spark, layout, entity).read()
 
 
 def incremental_stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage customers merged one delivery at a time, each step reading only its delivery."""
-    return _merged_by_delivery(spark, data_dir, "clientes").select(*R.STAGE_CUSTOMER_COLUMNS)
+    """Current customers from a stage table to which each delivery adds its own records only."""
+    return _staged_from_raw(spark, data_dir, "clientes")
 
 
 def incremental_stage_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage addresses merged one delivery at a time, each step reading only its delivery."""
-    return _merged_by_delivery(spark, data_dir, "enderecos").select(*R.STAGE_ADDRESS_COLUMNS)
+    """Current addresses from a stage table to which each delivery adds its own records only."""
+    return _staged_from_raw(spark, data_dir, "enderecos")
 
 
 def stage_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +133,17 @@ def stage_as_of_version(spark: SparkSession, data_dir: str, version: int = 0) ->
     return _versions(spark, data_dir, "enderecos").read(version)
 
 
+def load_customers(spark: SparkSession, sheets: Sheets, layout: J.Layout) -> StageTable:
+    """Land and stage the customers of new deliveries: creates the stage table, or upserts into the one that is there."""
+    J.land_new(spark, sheets, layout, ["clientes"])
+    return J.stage_new(spark, layout, "clientes")
+
+
 def stage_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new stage customer table created from the first delivery as version 0."""
     sheets = Sheets.read(spark, data_dir)
     first = sheets.batches.orderBy("data_processamento", "batch_id").limit(1)
-    return StageVersions(spark, sheets.restricted_to(first), "clientes").read()
+    return load_customers(spark, sheets.restricted_to(first), J.Layout(workspace(spark, "stage"))).read()
 
 
 def stage_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,29 +151,27 @@ def stage_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _versions(spark, data_dir, "clientes").history()
 
 
-def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert later deliveries' latest customers into the state of earlier ones.
+def upserted_customers(spark: SparkSession, sheets: Sheets, split_date: dt.date = SPLIT_DATE) -> StageTable:
+    """A stage table of two loads: the deliveries before a date, and the rest upserted into them.
 
-    The target is the stage over deliveries filed before the split date;
-    the source is the stage over the rest. Matched ids take the source row
-    whole; the result is stored as a new version.
+    Matched ids take the later load's row whole, even if it is older.
     """
-    sheets = Sheets.read(spark, data_dir)
-    early = sheets.batches.where(F.col("data_processamento") < F.lit(SPLIT_DATE))
-    late = sheets.batches.where(F.col("data_processamento") >= F.lit(SPLIT_DATE))
-    target = R.Flow(sheets.restricted_to(early)).stage_customers()
-    source = R.Flow(sheets.restricted_to(late)).stage_customers()
-    table = VersionedTable(spark, f"{workspace(spark, 'upsert')}/stage_clientes", ["id_cliente"])
-    table.commit(target.withColumn("_action", F.lit("insert")), -1, SPLIT_DATE)
-    merged = upsert_with_actions(table.read(), source, ["id_cliente"])
-    table.commit(merged, -1, SPLIT_DATE)
-    return table.read().select(*R.STAGE_CUSTOMER_COLUMNS)
+    loads = spark.createDataFrame([(0, None, split_date), (1, None, split_date)], LOADS_SCHEMA)
+    table = StageTable(spark, f"{workspace(spark, 'upsert')}/clientes", "clientes", loads, replace=True)
+    late = (F.col("data_processamento") >= F.lit(split_date)).cast("bigint")
+    table.append(R.Flow(sheets).raw_customers().withColumn("version", late))
+    return table
+
+
+def stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert later deliveries' latest customers into the state of earlier ones, as a new version."""
+    return upserted_customers(spark, Sheets.read(spark, data_dir)).read()
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose status changed between consecutive stage versions."""
     by_version = Window.partitionBy("id_cliente").orderBy("version")
-    states = _versions(spark, data_dir, "clientes").rows.select(
+    states = _versions(spark, data_dir, "clientes").changes().select(
         "version", "is_new", F.lag("status").over(by_version).alias("old_status"), F.col("status").alias("new_status")
     )
     changed = states.where(~F.col("is_new") & ~F.col("old_status").eqNullSafe(F.col("new_status")))
@@ -183,7 +183,7 @@ def stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     by_version = Window.partitionBy("id_cliente").orderBy("version")
     columns = ["nome", "email", "cpf", "data_nascimento", "status"]
     before = F.lag(F.struct(*columns)).over(by_version)
-    states = _versions(spark, data_dir, "clientes").rows.withColumn("_before", before).where(~F.col("is_new"))
+    states = _versions(spark, data_dir, "clientes").changes().withColumn("_before", before).where(~F.col("is_new"))
     differing = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in columns]
     changed = states.select("version", "id_cliente", F.array_compact(F.array(*differing)).alias("changed_columns"))
     return changed.where(F.size("changed_columns") > 0)

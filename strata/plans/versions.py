@@ -1,41 +1,66 @@
-"""Stage tables after every delivery, stored as changes.
+"""Stage tables, kept as a log of the records that each load brought.
 
-A record is stored once, with the version in which it became current and the
-one in which another record replaced it. All versions come from one pass over
-the raw rows, so their cost doesn't grow with the number of deliveries.
+A load appends the latest record of every key that it brings, and nothing else:
+what is stored already is neither read nor written again. The state after any
+load is the best record of each key among those of all loads up to it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.dedup import latest_per_key
 from strata.plans import registry as R
-from strata.sources.layers import workspace
+from strata.sources.layers import append_partitioned, workspace
 from strata.sources.sheets import Sheets
 
 LOAD_DATE = "data_processamento"
 
+STAGE_KEYS = {"clientes": "id_cliente", "enderecos": "id_endereco"}
+STAGE_COLUMNS = {"clientes": R.STAGE_CUSTOMER_COLUMNS, "enderecos": R.STAGE_ADDRESS_COLUMNS}
+LOADS_SCHEMA = "version bigint, batch_id bigint, data_processamento date"
+
+STAGE_TYPES = {
+    "id_cliente": T.IntegerType(), "id_endereco": T.IntegerType(), "data_nascimento": T.DateType(), "data_evento": T.TimestampType(),
+    "batch_id": T.LongType(), "linha": T.LongType(), LOAD_DATE: T.DateType(), "data_atualizacao": T.TimestampType(),
+}
+
+
+def record_schema(entity: str) -> T.StructType:
+    """The stored columns: those of the stage table and the version, without the update time."""
+    names = [c for c in STAGE_COLUMNS[entity] if c != "data_atualizacao"]
+    return T.StructType([T.StructField(c, STAGE_TYPES.get(c, T.StringType())) for c in names] + [T.StructField("version", T.LongType())])
+
+
+def typed_records(raw: DataFrame, entity: str) -> DataFrame:
+    """Accepted rows with stage types, without those that lack a key."""
+    if entity == "clientes":
+        return R.cast_customers(raw).dropna(subset=["id_cliente"])
+    return R.cast_addresses(raw).dropna(subset=["id_endereco", "id_cliente"])
+
 
-def running_total(deliveries: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each delivery and all before it in load order.
+def running_total(rows: DataFrame, value: Column, name: str, part: str, order: str) -> DataFrame:
+    """Add the sum of ``value`` over each row and all before it, by ``part`` and then ``order``.
 
-    Days are added up first: a window holds the deliveries of one day, or one
-    row per day.
+    Parts are added up first: a window holds the rows of one part, or one row
+    per part.
     """
-    valued = deliveries.withColumn(name, value)
-    earlier_days = Window.orderBy(LOAD_DATE).rowsBetween(Window.unboundedPreceding, -1)
-    days = valued.groupBy(LOAD_DATE).agg(F.sum(name).alias("_day"))
-    days = days.select(LOAD_DATE, F.coalesce(F.sum("_day").over(earlier_days), F.lit(0)).alias("_before"))
-    so_far = Window.partitionBy(LOAD_DATE).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return valued.join(days, LOAD_DATE).withColumn(name, F.col("_before") + F.sum(name).over(so_far)).drop("_before")
+    valued = rows.withColumn(name, value)
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = valued.groupBy(part).agg(F.sum(name).alias("_part"))
+    parts = parts.select(part, F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return valued.join(parts, part).withColumn(name, F.col("_before") + F.sum(name).over(so_far)).drop("_before")
 
 
-def numbered_deliveries(batches: DataFrame) -> DataFrame:
-    """``batch_id``, load date and ``version``, the place in load order from 0."""
-    numbered = running_total(batches.select("batch_id", LOAD_DATE), F.lit(1), "version")
-    return numbered.withColumn("version", (F.col("version") - 1).cast("bigint"))
+def numbered_deliveries(batches: DataFrame, first: int = 0) -> DataFrame:
+    """``version``, the place in load order counted from ``first``, with ``batch_id`` and load date."""
+    numbered = running_total(batches.select("batch_id", LOAD_DATE), F.lit(1), "version", LOAD_DATE, "batch_id")
+    return numbered.select((F.col("version") - 1 + first).cast("bigint").alias("version"), "batch_id", LOAD_DATE)
 
 
 def changes(records: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,39 +80,63 @@ def changes(records: DataFrame, keys: list[str]) -> DataFrame:
     ).drop("_highest")
 
 
-class StageVersions:
-    """Every version of the stage table of ``clientes`` or ``enderecos``."""
+class StageTable:
+    """The stage table of ``clientes`` or ``enderecos``, and every earlier version of it.
 
-    def __init__(self, spark: SparkSession, sheets: Sheets, entity: str):
-        flow = R.Flow(sheets)
-        if entity == "clientes":
-            typed = R.cast_customers(flow.raw_customers()).dropna(subset=["id_cliente"])
-            self.keys, self.columns = ["id_cliente"], R.STAGE_CUSTOMER_COLUMNS
-        else:
-            typed = R.cast_addresses(flow.raw_addresses()).dropna(subset=["id_endereco", "id_cliente"])
-            self.keys, self.columns = ["id_endereco"], R.STAGE_ADDRESS_COLUMNS
-        self.run_ts = flow.run_ts
-        self.deliveries = numbered_deliveries(sheets.batches)
-        path = f"{workspace(spark, 'versions')}/{entity}"
-        changes(typed.join(self.deliveries.select("batch_id", "version"), "batch_id"), self.keys).write.parquet(path)
-        self.rows = spark.read.parquet(path)
+    ``loads`` lists the finished loads (version, delivery, load date); records
+    of others are not read. Records of one load may be stored twice, after a
+    restart, without any effect. With ``replace`` a later load's record wins
+    even if it is older, as in a plain upsert.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, entity: str, loads: DataFrame, run_ts: dt.datetime = R.DEFAULT_RUN_TS, replace: bool = False):
+        self.spark, self.path, self.entity, self.loads, self.run_ts = spark, path, entity, loads, run_ts
+        self.key, self.columns = STAGE_KEYS[entity], STAGE_COLUMNS[entity]
+        self.order = [F.col("version").desc()] * replace + R.record_order()
+
+    def append(self, raw: DataFrame) -> None:
+        """Store the latest record of each key in accepted rows that carry the ``version`` of their load."""
+        latest = latest_per_key(typed_records(raw, self.entity), [self.key, "version"], R.record_order())
+        append_partitioned(latest.select(*record_schema(self.entity).fieldNames()), self.path, LOAD_DATE)
+
+    def records(self) -> DataFrame:
+        """All stored records of finished loads."""
+        stored = self.spark.read.schema(record_schema(self.entity)).parquet(self.path)
+        return stored.join(self.loads.select("version"), "version", "left_semi")
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table after delivery ``version``, or after the last; an unknown version is an error."""
-        if version is None:
-            rows = self.rows.where("replaced_in is null")
-        elif self.deliveries.where(F.col("version") == version).isEmpty():
-            raise ValueError(f"there is no version {version}")
-        else:
-            replaced = F.coalesce(F.col("replaced_in") <= version, F.lit(False))
-            rows = self.rows.where((F.col("version") <= version) & ~replaced)
-        return rows.withColumn("data_atualizacao", F.lit(self.run_ts).cast("timestamp")).select(*self.columns)
+        """The table after the load ``version``, or after the last; an unknown version is an error."""
+        records = self.records()
+        if version is not None:
+            if self.loads.where(F.col("version") == version).isEmpty():
+                raise ValueError(f"{self.path} has no version {version}")
+            records = records.where(F.col("version") <= version)
+        latest = latest_per_key(records, [self.key], self.order)
+        return latest.withColumn("data_atualizacao", F.lit(self.run_ts).cast("timestamp")).select(*self.columns)
+
+    def changes(self) -> DataFrame:
+        """The records that became current, each with the version that replaced it; stored, since reports read them repeatedly."""
+        path = f"{workspace(self.spark, 'changes')}/{self.entity}"
+        changes(self.records(), [self.key]).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def history(self) -> DataFrame:
         """Inserted, rewritten and total rows of every version."""
-        new = self.rows.where("is_new").groupBy("version").agg(F.count(F.lit(1)).alias("rows_inserted"))
-        counted = self.deliveries.join(new, "version", "left").fillna(0, subset=["rows_inserted"])
-        return running_total(counted, F.col("rows_inserted"), "rows_total").select(
+        new = self.records().groupBy(self.key).agg(F.min("version").alias("version"))
+        new = new.groupBy("version").agg(F.count(F.lit(1)).alias("rows_inserted"))
+        counted = self.loads.join(new, "version", "left").fillna(0, subset=["rows_inserted"])
+        counted = counted.withColumn("_thousand", F.floor(F.col("version") / 1000))
+        return running_total(counted, F.col("rows_inserted"), "rows_total", "_thousand", "version").select(
             "version", "batch_id", LOAD_DATE, "rows_inserted",
             (F.col("rows_total") - F.col("rows_inserted")).alias("rows_updated"), "rows_total",
         )
+
+
+def stage_deliveries(spark: SparkSession, sheets: Sheets, entity: str) -> StageTable:
+    """A new stage table with a version for each delivery, straight from the sheets."""
+    flow = R.Flow(sheets)
+    raw = flow.raw_customers() if entity == "clientes" else flow.raw_addresses()
+    loads = numbered_deliveries(sheets.batches)
+    table = StageTable(spark, f"{workspace(spark, 'stage')}/{entity}", entity, loads)
+    table.append(raw.join(loads.select("batch_id", "version"), "batch_id"))
+    return table

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.layers import exists
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -50,9 +52,47 @@ def register_table(
     )
 
 
-def recover_partitions(spark: SparkSession, table: str) -> None:
-    """Register every partition folder found under the table's location."""
-    spark.sql(f"MSCK REPAIR TABLE {_q(table)} SYNC PARTITIONS")
+def register_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or replace a catalog view, and its database if absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(view.split('.')[0])}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_q(view)} AS {query}")
+
+
+def recover_partitions(spark: SparkSession, table: str, drop_missing: bool = True) -> None:
+    """Register every partition folder found under the table's location; take out those without a folder if asked to."""
+    spark.sql(f"MSCK REPAIR TABLE {_q(table)} {'SYNC' if drop_missing else 'ADD'} PARTITIONS")
+
+
+def refresh_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Align a catalog table with the files in its folder, and return what differed.
+
+    One row per added, changed or removed column or partition. Added columns,
+    changed types and added partitions are applied. Removed ones are only
+    reported: their columns stay and read as NULL, their partitions have no rows.
+    """
+    before = {c.name: c.dataType for c in spark.catalog.listColumns(table)}
+    known = set(partition_values(spark, table))
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    files = {f.name: f.dataType.simpleString() for f in spark.read.option("mergeSchema", True).parquet(path).schema.fields}
+    added = {c: t for c, t in files.items() if c not in before}
+    changed = {c: t for c, t in files.items() if c in before and before[c] != t}
+    if changed:
+        # Spark can't change a type in place; the definition of an external table is replaced, its files stay.
+        types = before | files
+        schema = ", ".join(f"`{c}` {types[c]}" for c in [*[c for c in types if c not in keys], *keys])
+        spark.sql(f"DROP TABLE {_q(table)}")
+        register_table(spark, table, path, partition_by=keys, schema=T.StructType.fromDDL(schema))
+    elif added:
+        spark.sql(f"ALTER TABLE {_q(table)} ADD COLUMNS ({', '.join(f'`{c}` {t}' for c, t in added.items())})")
+    if keys:
+        recover_partitions(spark, table, drop_missing=False)
+    spark.catalog.refreshTable(table)
+    rows = [("column", c, "added", None, t) for c, t in added.items()]
+    rows += [("column", c, "changed", before[c], t) for c, t in changed.items()]
+    rows += [("column", c, "removed", t, None) for c, t in before.items() if c not in files]
+    rows += [("partition", p, "added", None, None) for p in sorted(set(partition_values(spark, table)) - known)]
+    rows += [("partition", p, "removed", None, None) for p in sorted(known) if not exists(spark, f"{path}/{p}")]
+    return spark.createDataFrame(rows, "kind string, name string, change string, old_type string, new_type string")
 
 
 def describe_table(spark: SparkSession, table: str) -> DataFrame:

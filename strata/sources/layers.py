@@ -1,23 +1,15 @@
-"""Storage of the layers: raw (append-only), stage (versioned) and mart.
+"""Storage of the layers: raw and stage records (append-only), and the mart.
 
 All layers are Snappy Parquet folders under one root that the caller owns.
 A shared root for a cluster is normally the folder configured as
 ``spark.checkpoint.dir``; :func:`workspace` makes a fresh sub-folder there.
-
-The stage layer keeps one full copy per load, ``<table>/v<n>-<tag>``, and a
-small manifest of committed versions; readers only trust versions listed
-in the manifest, so an interrupted write is never read and nothing is ever
-rewritten in place.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -40,7 +32,7 @@ def workspace(spark: SparkSession, name: str = "load") -> str:
     return f"{shared_root(spark)}/strata-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,122 +67,6 @@ def read_partitioned(
     return df if where is None else df.where(where)
 
 
-# ------------------------------------------------------------------ ledger
-
-
-LEDGER_SCHEMA = "batch_id bigint, step string, committed_at timestamp"
-
-
-class Ledger:
-    """Append-only record of the steps committed per delivery.
-
-    A step is recorded right after its write commits, so a restarted load
-    can skip exactly the work that already finished.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def record(self, batch_id: int, step: str) -> None:
-        row = [(int(batch_id), step, dt.datetime.now())]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def done(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-
-    def committed(self, step: str) -> set[int]:
-        """Deliveries for which ``step`` committed (one row per delivery)."""
-        rows = self.done().where(F.col("step") == step).select("batch_id").distinct().collect()
-        return {r.batch_id for r in rows}
-
-
-# -------------------------------------------------------------- versioned
-
-
-MANIFEST_SCHEMA = (
-    "version bigint, folder string, batch_id bigint, data_processamento date, "
-    "rows_inserted bigint, rows_updated bigint, rows_total bigint, committed_at timestamp"
-)
-
-
-class VersionedTable:
-    """A table with one readable full copy per load."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.manifest_path = f"{self.path}/_manifest"
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.manifest_path)
-
-    def history(self) -> DataFrame:
-        """One row per committed version (the load history)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-
-    def _entry(self, version: int | None):
-        h = self.history()
-        if version is not None:
-            h = h.where(F.col("version") == version)
-        rows = h.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def latest_version(self) -> int | None:
-        e = self._entry(None)
-        return None if e is None else e.version
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest).
-
-        An unknown version is an error rather than an empty result.
-        """
-        e = self._entry(version)
-        if e is None:
-            what = "no version" if version is None else f"version {version}"
-            raise ValueError(f"{self.path} has {what}")
-        return self.spark.read.parquet(f"{self.path}/{e.folder}")
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self.history().where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0
-
-    def commit(
-        self,
-        rows: DataFrame,
-        batch_id: int,
-        load_date: dt.date,
-        action: str = "_action",
-    ) -> int:
-        """Write ``rows`` (tagged insert/update/keep in ``action``) as the next version."""
-        last = self.latest_version()
-        version = 0 if last is None else last + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"commit_{folder}")
-        counted = rows.observe(
-            obs,
-            F.count_if(F.col(action) == "insert").alias("ins"),
-            F.count_if(F.col(action) == "update").alias("upd"),
-            F.count(F.lit(1)).alias("total"),
-        )
-        (
-            counted.drop(action)
-            .write.mode("errorifexists")
-            .option("compression", "snappy")
-            .parquet(f"{self.path}/{folder}")
-        )
-        m = obs.get
-        entry = [(version, folder, int(batch_id), load_date, m["ins"], m["upd"], m["total"], dt.datetime.now())]
-        self.spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
-        )
-        return version
-
-
 # ------------------------------------------------------------------- mart
 
 

@@ -1,24 +1,23 @@
 """Reading spreadsheet workbooks (Office Open XML) as Spark rows.
 
 A workbook cannot be split, so the work is spread across files: each task
-decodes the workbooks of its input partition with the standard library
-(``zipfile`` and ``xml.etree``) inside ``mapInPandas`` and emits one row
-per data row of each wanted sheet. Cell values come out as text, the way a
-person reading the sheet sees them.
+reads the workbooks of its input partition as streams of XML elements and
+passes their rows on in small batches. It never holds a whole sheet, only the
+shared strings of one workbook. Cell values come out as text, the way a person
+reading the sheet sees them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -31,7 +30,10 @@ BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 # Day zero of the 1900 date system as spreadsheet programs count it.
 EPOCH = dt.datetime(1899, 12, 30)
 
-SCAN_SCHEMA = "path string, sheet string, linha bigint, _keys array<string>, _values array<string>"
+SCAN_SCHEMA = "path string, sheet string, linha bigint, cells map<string, string>"
+
+#: Decoded rows that a task holds at once.
+BATCH_ROWS = 1000
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
@@ -60,6 +62,20 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
+def _stream(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Each element ``tag`` of a part as soon as it is read; it is dropped when the next one is asked for."""
+    tag, above = f"{{{NS['m']}}}{tag}", []
+    with z.open(part) as xml:
+        for event, element in ET.iterparse(xml, ("start", "end")):
+            if event == "start":
+                above.append(element)
+                continue
+            above.pop()
+            if element.tag == tag:
+                yield element
+                above[-1].remove(element)
+
+
 def _text(el) -> str:
     """Concatenated text runs of a string item, leaving out phonetic runs."""
     parts = []
@@ -74,11 +90,9 @@ def _text(el) -> str:
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    except KeyError:
+    if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    return [_text(si) for si in root.iterfind("m:si", NS)]
+    return [_text(si) for si in _stream(z, "xl/sharedStrings.xml", "si")]
 
 
 def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
@@ -124,23 +138,22 @@ def _cell_value(c, strings: list[str], date_styles: set[int]) -> str | None:
     return render_number(v.text, int(c.get("s", "0")) in date_styles)
 
 
-def read_sheet_rows(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str, int, dict[str, str]]]:
+def read_sheet_rows(content: bytes | pa.Buffer, sheets: Sequence[str]) -> Iterator[tuple[str, int, dict[str, str]]]:
     """Yield ``(sheet, linha, {header: text})`` for the data rows of ``sheets``.
 
     The first row is the header; ``linha`` counts data rows from 0 by row
     number. Absent and empty cells are left out. A file that is not a
     workbook raises.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+    with zipfile.ZipFile(pa.BufferReader(content)) as z:
         strings = _shared_strings(z)
         date_styles = _date_styles(z)
         for name, part in _sheet_paths(z).items():
             if name not in sheets:
                 continue
-            root = ET.fromstring(z.read(part))
             header: dict[str, str] | None = None
             header_row = 0
-            for row in root.iterfind("m:sheetData/m:row", NS):
+            for row in _stream(z, part, "row"):
                 cells = {}
                 for c in row.iterfind("m:c", NS):
                     col = _CELL_REF.match(c.get("r")).group(1)
@@ -156,17 +169,17 @@ def read_sheet_rows(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str
 
 
 def _decode(sheets: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"path": [], "sheet": [], "linha": [], "_keys": [], "_values": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                for sheet, linha, cells in read_sheet_rows(bytes(content), sheets):
-                    out["path"].append(path)
-                    out["sheet"].append(sheet)
-                    out["linha"].append(linha)
-                    out["_keys"].append(list(cells.keys()))
-                    out["_values"].append(list(cells.values()))
-            yield pd.DataFrame(out)
+    schema = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("linha", pa.int64()), ("cells", pa.map_(pa.string(), pa.string()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (path.as_py(), sheet, linha, list(cells.items()))
+            for files in batches
+            for path, content in zip(files["path"], files["content"], strict=True)
+            for sheet, linha, cells in read_sheet_rows(content.as_buffer(), sheets)
+        )
+        while batch := list(itertools.islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*batch), schema)], schema=schema)
 
     return run
 
@@ -177,10 +190,7 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[str] = ("clientes", "ender
     ``files`` has ``path`` and ``content`` columns, as given by Spark's
     ``binaryFile`` source or a table of landed files.
     """
-    decoded = files.select("path", "content").mapInPandas(_decode(list(sheets)), SCAN_SCHEMA)
-    return decoded.select(
-        "path", "sheet", "linha", F.map_from_arrays("_keys", "_values").alias("cells")
-    )
+    return files.select("path", "content").mapInArrow(_decode(list(sheets)), SCAN_SCHEMA)
 
 
 def read_binary_files(spark, glob: str) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = Sheets.read(spark, data_dir)
     root = workspace(spark, "stream")
     stream = _stream(spark, data_dir, "customer_sheet", S.CUSTOMER_SHEET_SCHEMA)
-    table = S.current_customers_stream(spark, stream, sheets.batches, root)
-    return table.read().drop("data_atualizacao")
+    S.current_customers_stream(spark, stream, sheets.batches, root)
+    return S.read_current_customers(spark, root)
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

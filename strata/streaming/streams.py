@@ -8,15 +8,15 @@ identity), so a restarted query neither loses nor duplicates rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.validation import annotate, flag_parent, is_valid, reasons, violations
 from strata.plans.rules import ADDRESS_RULES, CUSTOMER_RULES, OWNER_FOUND
 from strata.plans import registry as R
-from strata.sources.layers import VersionedTable, _exists
+from strata.operators.dedup import latest_per_key
+from strata.plans.versions import record_schema, typed_records
+from strata.sources.layers import append_partitioned, exists
 from strata.sources.sheets import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, ROW_ID
 
 CUSTOMER_SHEET_SCHEMA = (
@@ -51,15 +51,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def new_rows(spark: SparkSession, batch: DataFrame, landed_paths: list[str]) -> DataFrame:
     """Rows of a micro-batch not yet landed in any of ``landed_paths``.
 
-    Copies inside the micro-batch are merged first; the landed rows are
-    read only for the deliveries present in the micro-batch.
+    Copies inside the micro-batch are merged first. Where both have load dates,
+    landed rows are read only from the first to the last date of the micro-batch.
     """
     rows = batch.dropDuplicates(ROW_ID)
-    ids = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
+    dated = "data_processamento" in batch.columns
+    if dated:
+        first, last = batch.agg(F.min("data_processamento"), F.max("data_processamento")).first()
     for path in landed_paths:
-        if _exists(spark, path) and ids:
-            seen = spark.read.parquet(path).where(F.col("batch_id").isin(ids)).select(*ROW_ID)
-            rows = rows.join(seen, ROW_ID, "left_anti")
+        if exists(spark, path):
+            landed = spark.read.parquet(path)
+            if dated:
+                landed = landed.where(F.col("data_processamento").between(F.lit(first), F.lit(last)))
+            rows = rows.join(landed.select(*ROW_ID), ROW_ID, "left_anti")
     return rows
 
 
@@ -83,69 +87,48 @@ def ingest_addresses_stream(
     accepted; it is written once so every micro-batch joins a stored table.
     """
     keys_path = f"{root}/accepted_customers"
-    if not _exists(spark, f"{keys_path}/_SUCCESS"):  # a restart goes on with the stored owners
+    if not exists(spark, f"{keys_path}/_SUCCESS"):  # a restart goes on with the stored owners
         R.accepted_keys(validated_customers).distinct().write.mode("overwrite").parquet(keys_path)
     raw_path, rej_path = f"{root}/raw/enderecos", f"{root}/rejects/enderecos"
 
     def land(batch: DataFrame, epoch: int) -> None:
         keys = spark.read.parquet(keys_path)
-        rows = new_rows(spark, batch, [raw_path, rej_path])
+        rows = new_rows(spark, R.stamp_load_date(batch, batches), [raw_path, rej_path])
         flagged = flag_parent(rows, keys, ["batch_id", "id_cliente"], OWNER_FOUND)
         v = annotate(flagged, ADDRESS_RULES).drop(OWNER_FOUND).persist()
         try:
             acc = v.where(is_valid()).drop("_errors")
             rej = v.where(~is_valid()).withColumn("motivo_rejeicao", reasons()).drop("_errors")
             for df, path in ((acc, raw_path), (rej, rej_path)):
-                R.stamp_load_date(df, batches).write.mode("append").partitionBy(
-                    "data_processamento"
-                ).parquet(path)
+                append_partitioned(df, path, "data_processamento")
         finally:
             v.unpersist()
 
     _run(addresses.writeStream.foreachBatch(land), f"{root}/_checkpoints/ingest_addresses")
 
 
-def current_customers_stream(
-    spark: SparkSession, customers: DataFrame, batches: DataFrame, root: str
-) -> VersionedTable:
+def current_customers_stream(spark: SparkSession, customers: DataFrame, batches: DataFrame, root: str) -> None:
     """Keep the latest accepted record per customer from a stream of rows.
 
-    A streaming aggregate holds, per customer id, the best row under the
-    ranking (record time, load date, batch, row). Late or repeated rows
-    cannot displace a better one, so the state is the same for any arrival
-    order. Each micro-batch upserts the changed customers into a versioned
-    stage table.
+    Each micro-batch appends its latest record of every customer that it
+    brings; :func:`read_current_customers` ranks them. So the state is the same
+    for any order of arrival, a repeated micro-batch changes nothing, and the
+    cost of one follows its own rows.
     """
-    accepted = annotate(customers, CUSTOMER_RULES).where(is_valid()).drop("_errors")
-    typed = R.cast_customers(R.stamp_load_date(accepted, batches)).dropna(subset=["id_cliente"])
-    payload = [c for c in R.STAGE_CUSTOMER_COLUMNS if c not in ("id_cliente", "data_atualizacao")]
-    rank = F.struct(
-        F.col("data_evento").alias("r0"),
-        F.col("data_processamento").alias("r1"),
-        F.col("batch_id").alias("r2"),
-        F.col("linha").alias("r3"),
-    )
-    best = typed.groupBy("id_cliente").agg(
-        F.max(F.struct(rank.alias("rank"), F.struct(*payload).alias("row"))).alias("best")
-    )
-    table = VersionedTable(spark, f"{root}/stage/clientes", ["id_cliente"])
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select("id_cliente", "best.row.*").select(
-            *[c for c in R.STAGE_CUSTOMER_COLUMNS if c != "data_atualizacao"]
-        ).persist()
-        if table.exists():
-            previous = table.read().drop("data_atualizacao")
-            kept = previous.join(changed.select("id_cliente"), "id_cliente", "left_anti")
-            rows = kept.unionByName(changed)
-        else:
-            rows = changed
-        rows = rows.withColumn("data_atualizacao", F.lit(R.DEFAULT_RUN_TS).cast("timestamp"))
-        table.commit(rows.withColumn("_action", F.lit("update")), epoch, dt.date.today())
-        changed.unpersist()
-
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoints/current_customers")
-    return table
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        accepted = annotate(batch, CUSTOMER_RULES).where(is_valid()).drop("_errors")
+        typed = typed_records(R.stamp_load_date(accepted, batches), "clientes").withColumn("version", F.lit(epoch))
+        latest = latest_per_key(typed, ["id_cliente"], R.record_order())
+        append_partitioned(latest.select(*record_schema("clientes").fieldNames()), f"{root}/stage/clientes", "data_processamento")
+
+    _run(customers.writeStream.foreachBatch(append), f"{root}/_checkpoints/current_customers")
+
+
+def read_current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The latest record of every customer among those that :func:`current_customers_stream` has stored."""
+    records = spark.read.schema(record_schema("clientes")).parquet(f"{root}/stage/clientes")
+    return latest_per_key(records, ["id_cliente"], R.record_order()).select(*[c for c in R.STAGE_CUSTOMER_COLUMNS if c != "data_atualizacao"])
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -172,9 +155,9 @@ def reject_counts_stream(
         if not ids:
             return
         c = (spark.read.parquet(cust_path).where(F.col("batch_id").isin(ids))
-             if _exists(spark, cust_path) else spark.createDataFrame([], CUSTOMER_SHEET_SCHEMA))
+             if exists(spark, cust_path) else spark.createDataFrame([], CUSTOMER_SHEET_SCHEMA))
         a = (spark.read.parquet(addr_path).where(F.col("batch_id").isin(ids))
-             if _exists(spark, addr_path) else spark.createDataFrame([], ADDRESS_SHEET_SCHEMA))
+             if exists(spark, addr_path) else spark.createDataFrame([], ADDRESS_SHEET_SCHEMA))
         vc = R.validate_customers(c)
         va = R.validate_addresses(a, vc)
         rows = violations(vc, ROW_ID).withColumn("entity", F.lit("cliente")).unionByName(

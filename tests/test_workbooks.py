@@ -1,11 +1,14 @@
 """Workbooks built here round-trip through the decoder."""
 
 import io
+import tracemalloc
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
 
 from strata.plans import workbook_queries as wq
+from strata.sources import workbooks
 from strata.sources.workbooks import read_sheet_rows, render_number, scan_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -94,6 +97,29 @@ def test_render_number():
     assert render_number("45000", True) == "2023-03-15"
 
 
+def test_decoded_rows_in_memory_are_bounded(monkeypatch):
+    """Many workbooks of one batch are decoded as their rows are asked for."""
+    decoded = []
+    monkeypatch.setattr(workbooks, "read_sheet_rows", lambda *args: (decoded.append(r) or r for r in read_sheet_rows(*args)))
+    monkeypatch.setattr(workbooks, "BATCH_ROWS", 70)
+    sheet = [["id_cliente"], *[[i] for i in range(50)]]
+    files = pa.table({"path": [f"{i}.xlsx" for i in range(40)], "content": [make_workbook({"clientes": sheet})] * 40})
+    passed = 0
+    for batch in workbooks._decode(["clientes"])(iter(files.to_batches())):
+        passed += len(batch)
+        assert len(batch) <= 70 and len(decoded) == passed
+    assert passed == 2000
+
+
+def test_rows_of_a_large_sheet_are_dropped_once_read():
+    content = make_workbook({"clientes": [["id_cliente", "nome"], *[[i, ("inline", "x" * 100)] for i in range(20_000)]]})
+    tracemalloc.start()
+    assert sum(1 for _ in read_sheet_rows(content, ["clientes"])) == 20_000
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2_000_000
+
+
 def test_scan_on_spark(spark):
     pdf = pd.DataFrame({"path": ["a.xlsx", "b.xlsx"], "content": [make_workbook(SHEETS)] * 2})
     files = spark.createDataFrame(pdf, "path string, content binary")
