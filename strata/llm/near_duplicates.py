@@ -27,7 +27,7 @@ from strata.llm.textbytes import Block, blocks, mix, span_hashes, window_hashes,
 TREES = 20
 LABEL = 8
 #: N-grams and texts that a block of a bucket holds at most, about.
-BLOCK_NGRAMS, BLOCK_TEXTS = 400_000, 1500
+BLOCK_NGRAMS, BLOCK_TEXTS = 200_000, 500
 
 _SALTS = np.random.default_rng(7).integers(1, 2**63, TREES * LABEL, dtype=np.uint64) | np.uint64(1)
 
@@ -83,25 +83,25 @@ def _labels(width: int, depth: int):
 
 
 def _ngram_sets(width: int):
-    def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Per text its distinct n-gram hashes in order, as packed 64-bit integers."""
-        for column in texts:
-            rows = []
-            for block in blocks(column):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with the distinct n-gram hashes of a text in order, as packed 64-bit integers, in place of the text."""
+        for batch in batches:
+            for block in blocks(batch["text"]):
                 grams, counts = _ngrams(block, width)
                 ends = np.cumsum(counts)
-                rows += [np.unique(grams[e - n : e]).tobytes() for n, e in zip(counts, ends, strict=True)]
-            yield pa.array(rows, pa.binary())
+                sets = [np.unique(grams[e - n : e]).tobytes() for n, e in zip(counts, ends, strict=True)]
+                rows = batch.slice(block.first, len(block))
+                yield rows.drop_columns(["text"]).append_column("ngrams", pa.array(sets, pa.binary()))
 
-    return F.arrow_udf(of, "binary")
+    return of
 
 
 def _similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a left and a later or right set whose Jaccard similarity reaches the threshold."""
+    left, right = np.flatnonzero(left), np.flatnonzero(right)
     sizes = np.array([len(s) for s in sets], float)
     if len(sets) == 2:
-        # Either set may be the left one.
-        shared = np.full((2, 2), len(np.intersect1d(*sets, assume_unique=True)), float)
+        shared = np.full((len(left), len(right)), len(np.intersect1d(*sets, assume_unique=True)), float)
     else:
         _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
@@ -110,19 +110,19 @@ def _similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
         owner, column = owner[common], rank[column[common]]
         by_column = np.argsort(column, kind="stable")
         owner, column = owner[by_column], column[by_column]
-        shared = np.zeros((len(sets), len(sets)), np.float32)
+        shared = np.zeros((len(left), len(right)), np.float32)
         step = 4096
         for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
             a, b = np.searchsorted(column, (first, first + step))
             has = np.zeros((len(sets), step), np.float32)
             has[owner[a:b], column[a:b] - first] = 1
-            shared += has @ has.T
+            shared += has[left] @ has[right].T
     # Sets of a and b elements need to share this many of them; whole numbers keep exact ties.
-    enough = shared >= np.ceil((sizes[:, None] + sizes[None, :]) * (threshold / (1 + threshold)) - 1e-6)
-    allowed = left[:, None] & right[None, :]
-    both = left & right
-    allowed &= ~(both[:, None] & both[None, :]) | np.triu(np.ones(shared.shape, bool), 1)
-    return np.nonzero(enough & allowed)
+    enough = shared >= np.ceil((sizes[left][:, None] + sizes[right]) * (threshold / (1 + threshold)) - 1e-6)
+    a, b = np.nonzero(enough)
+    a, b = left[a], right[b]
+    once = (a < b) | ~(np.isin(a, right) & np.isin(b, left))
+    return a[once], b[once]
 
 
 def _verified(threshold: float):
@@ -174,24 +174,14 @@ def _verified(threshold: float):
     return of
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id", width: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Link texts whose sets of `width`-word n-grams have a Jaccard similarity of `threshold` or more.
+def _text_key(text: str, width: int) -> dict[str, Column]:
+    """Two independent 64-bit hashes, which stand for a text."""
+    return {"_k1": F.xxhash64(text), "_k2": F.xxhash64(F.lit(width), F.col(text), F.length(text))}
 
-    Returns the input with a struct column `near` (in place of one so named):
 
-    - `class_id`: the smallest id among all documents that links connect with this one
-    - `n_links`: how many other documents it is similar to, copies included
-    - `first`: whether the document bears its class's id
-    - `class_key`: a number for the class in this result, null for documents without links
-
-    Words are what stands between ASCII white space. A document of fewer words
-    than `width` is similar to those with the same words only. Null, empty and
-    blank texts are similar to none. Repeated rows are copies of each other, and
-    both are `first` if one is. Ids may be null; a class without any id has a
-    null `class_id`, and its documents are `first`. An empty table gives no rows.
-    """
-    # Two independent 64-bit hashes stand for a text.
-    key = {"_k1": F.xxhash64(text), "_k2": F.xxhash64(F.lit(width), F.col(text), F.length(text))}
+def _classes(docs: DataFrame, text: str, id_col: str, width: int, threshold: float, recall: float) -> DataFrame:
+    """The keys of all texts with links or copies, each with a struct `_near`."""
+    key = _text_key(text, width)
     keyed = docs.withColumns(key)
     depth = prefix_length(threshold, recall)
     labelled = keyed.select(F.col(id_col).alias("id"), "_k1", "_k2", _labels(width, depth)(F.col(text)).alias("label"))
@@ -212,7 +202,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     same = [F.col(f"doc.{k}") == F.col(f"node.{k}") for k in key] + [F.col(f"doc.{id_col}").eqNullSafe(F.col("node.id"))]
     sets = (
         keyed.select(id_col, text, *key).alias("doc").join(wanted.alias("node"), same)
-        .dropDuplicates(["node"]).select("node", "copies", "prefixes", _ngram_sets(width)(F.col(f"doc.{text}")).alias("ngrams"))
+        .dropDuplicates(["node"]).select("node", "copies", "prefixes", F.col(f"doc.{text}").alias("text"))
+        .mapInArrow(_ngram_sets(width), "node long, copies long, prefixes array<long>, ngrams binary")
     )
     block = F.pmod(F.xxhash64(F.lit(2), "node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -226,25 +217,60 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     roots = connected_components(links.select("a", "b"))
     partners = links.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     classed = nodes.select("node", "id", "copies", *key).join(roots, "node", "left").join(partners, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = classed.where("partners > 0").groupBy("root").agg(F.min("id").alias("class_id"))
-    classed = classed.join(smallest, "root", "left").where("partners > 0 or copies > 1").select(
-        *[F.col(k).alias(f"{k}_") for k in key],
+    smallest = classed.where("partners > 0").groupBy("root").agg(
+        F.min("id").alias("class_id"), F.min_by("node", F.struct(F.col("id").isNull(), "id", "node")).alias("leader")
+    )
+    return classed.join(smallest, "root", "left").where("partners > 0 or copies > 1").select(
+        *key,
         F.struct(
             F.when(F.col("partners") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
             (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("root").alias("class_key"),
+            F.coalesce(F.col("leader") == F.col("node"), F.lit(True)).alias("leads"),
         ).alias("_near"),
     )
+
+def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id", width: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Link texts whose sets of `width`-word n-grams have a Jaccard similarity of `threshold` or more.
+
+    Returns the input with a struct column `near` (in place of one so named):
+
+    - `class_id`: the smallest id among all documents that links connect with this one
+    - `n_links`: how many other documents it is similar to, copies included
+    - `first`: whether the document bears its class's id
+    - `class_key`: a number for the class in this result, null for documents without links
+
+    Words are what stands between ASCII white space. A document of fewer words
+    than `width` is similar to those with the same words only. Null, empty and
+    blank texts are similar to none. Repeated rows are copies of each other, and
+    both are `first` if one is. Ids may be null; a class without any id has a
+    null `class_id`, and its documents are `first`. An empty table gives no rows.
+    """
+    key = _text_key(text, width)
     class_id = F.when(F.col("_near").isNull(), F.col(id_col)).otherwise(F.col("_near.class_id"))
     return (
-        keyed.join(classed, [F.col(k) == F.col(f"{k}_") for k in key], "left")
+        docs.withColumns(key).join(_classes(docs, text, id_col, width, threshold, recall), list(key), "left")
         .withColumn("near", F.struct(
             class_id.alias("class_id"), F.coalesce("_near.n_links", F.lit(0)).alias("n_links"), class_id.eqNullSafe(F.col(id_col)).alias("first"),
             F.col("_near.class_key").alias("class_key"),
         ))
-        .drop(*key, *[f"{k}_" for k in key], "_near")
+        .drop(*key, "_near")
     )
 
 
+def one_of_each(docs: DataFrame, text: str = "text", id_col: str = "doc_id", width: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Keep one document of every class that :func:`near_duplicates` finds: one that bears its id.
+
+    Documents without links stay. Of rows without words that share an id, or have
+    none, one stays.
+    """
+    key = {**_text_key(text, width), "_id": F.xxhash64(id_col)}
+    classes = _classes(docs, text, id_col, width, threshold, recall)
+    leads = F.col("_near").isNull() | F.col("_near.leads") & F.col("_near.class_id").eqNullSafe(F.col("id"))
+    kept = docs.select(F.col(id_col).alias("id"), *[c.alias(k) for k, c in key.items()]).join(classes, ["_k1", "_k2"], "left").where(leads)
+    # Texts move once, dealt by text and id, so the copies of one text don't meet in one task.
+    return docs.withColumns(key).join(kept.select(*key), list(key), "left_semi").dropDuplicates(list(key)).select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class and number of links of every document of `documents`."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

@@ -109,6 +109,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert [found[i].n_links for i in range(len(sets))] == [sum(i in pair for pair in linked) for i in range(len(sets))]
 
 
+def test_one_of_each_class_stays(spark):
+    text = sentence(50, 60)
+    near = text.replace(text.split()[30], "changed", 1)
+    rows = [(7, text, "a"), (5, near, "b"), (5, text, "b"), (5, near, "b"), (9, sentence(51), "a"), (9, sentence(51), "a"), (None, sentence(52), ""), (None, sentence(52), ""), (3, None, ""), (4, "", ""), (4, " ", "")]
+    left = near_duplicates.one_of_each(spark.createDataFrame(rows, DOCS)).select("doc_id", "text").collect()
+    assert sum(r.text in (text, near) for r in left) == 1
+    assert sorted(r.doc_id or 0 for r in left) == [0, 3, 4, 4, 5, 9]
+    assert near_duplicates.one_of_each(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_pairs_just_at_the_threshold_are_similar():
     other, all_of_them = np.array([2**60], np.uint64), np.ones(3, bool)
     for k in range(1, 200):
