@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import encode, vocabulary_path
 from strata.llm.mixing import mixed_documents
-from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_duplicates import one_of_each
 from strata.llm.secret_scan import find_secrets
 from strata.llm.toxicity import labelled_documents, learn_toxicity, score_toxicity
 
@@ -22,11 +22,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every class of near-duplicates."""
-    marked = near_duplicates(docs).where("near.first")
-    # Repeated rows and classes without ids may have several first documents.
-    alone = marked.where("near.class_key is null")
-    classes = marked.withColumn("_class", F.col("near.class_key")).where("_class is not null").dropDuplicates(["_class"])
-    return alone.unionByName(classes.drop("_class")).select(*docs.columns)
+    return one_of_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
