@@ -14,19 +14,29 @@ from strata.llm.secret_scan import find_secrets
 from strata.llm.toxicity import labelled_documents, learn_toxicity, score_toxicity
 
 
+def pass_few_texts(spark: SparkSession) -> None:
+    """Texts are long, so hand Python a thousand at a time, unless the session asks for fewer."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 1000:
+        spark.conf.set(rows, 1000)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
+    pass_few_texts(spark)
     model = learn_toxicity(docs, labelled_documents(spark, sf_dir, docs.select("doc_id", "text"), "toxic", 5, 0))
     return score_toxicity(docs, model).where("toxicity < 0.5").drop("toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every class of near-duplicates."""
+    pass_few_texts(spark)
     return one_of_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of secret in place of every secret."""
+    pass_few_texts(spark)
     text = F.coalesce("secrets.masked", "text")
     return find_secrets(docs).withColumns({"text": text, "n_chars": F.length(text).cast("long")}).drop("secrets")
 
@@ -38,6 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text."""
+    pass_few_texts(spark)
     return encode(docs, vocabulary_path()).select("doc_id", "source", "lang", "token_ids")
 
 
