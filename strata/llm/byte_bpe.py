@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pre-tokens, and parts of texts, that a task remembers; beyond, it starts anew.
-CACHED = 700_000
+#: Encoded pre-tokens, and parts of texts, that a worker remembers: so many of the latest, and as many from before that.
+CACHED = 250_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -123,19 +123,35 @@ class ByteBPE:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Pieces(dict):
+class _Memory(dict):
+    """What :meth:`find` gives for each key; forgets keys that were not asked for in a while."""
+
+    def __init__(self):
+        self.older = {}
+
+    def __missing__(self, key: str):
+        found = self[key] = self.older[key] if key in self.older else self.find(key)
+        return found
+
+    def trim(self) -> None:
+        if len(self) > CACHED:
+            self.older = dict(self)
+            self.clear()
+
+
+class _Pieces(_Memory):
     """Pre-tokens with their ids as little-endian 32-bit integers, encoded at first sight."""
 
     def __init__(self, bpe: ByteBPE):
+        super().__init__()
         self.bpe = bpe
 
-    def __missing__(self, piece: str) -> bytes:
+    def find(self, piece: str) -> bytes:
         ids = self.bpe.encode_piece(piece.encode())
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Packer(dict):
+class _Packer(_Memory):
     """Packs the ids of texts; remembers what stands between two single spaces.
 
     No pre-token reaches across a space between two characters that are no white
@@ -143,29 +159,26 @@ class _Packer(dict):
     """
 
     def __init__(self, bpe: ByteBPE):
+        super().__init__()
         self.split, self.pieces = bpe.split.findall, _Pieces(bpe)
         # The usual pattern takes a space and the letters after it as one pre-token.
         self.words = bpe.split.pattern == SPLIT_PATTERN
 
-    def __missing__(self, part: str) -> bytes | None:
+    def find(self, part: str) -> bytes | None:
         if self.words and part.isalpha():
-            packed = self.pieces[" " + part]
-        elif self.words and part[:-1].isalpha() and part[-1] in ".,":
-            packed = self.pieces[" " + part[:-1]] + self.pieces[part[-1]]
-        elif part != "" and not part[0].isspace() and not part[-1].isspace():
-            packed = self._whole(" " + part)
-        else:
-            packed = None
-        self[part] = packed
-        return packed
+            return self.pieces.find(" " + part)
+        if self.words and part[:-1].isalpha() and part[-1] in ".,":
+            return self[part[:-1]] + self.pieces[part[-1]]
+        if part != "" and not part[0].isspace() and not part[-1].isspace():
+            return self._whole(" " + part)
+        return None
 
     def _whole(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def pack(self, text: str) -> bytes:
-        for known in (self, self.pieces):
-            if len(known) > CACHED:
-                known.clear()
+        self.trim()
+        self.pieces.trim()
         first, *parts = text.split(" ")
         packed = list(map(self.__getitem__, parts))
         if first == "" or first[-1].isspace() or None in packed:
