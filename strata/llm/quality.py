@@ -81,13 +81,19 @@ class Logistic:
 
 
 class CoTrained:
-    """The two views and the weights of their calibrated scores."""
+    """The two views and the weights of their calibrated scores.
+
+    With too few good or bad documents to learn from, every score is the share
+    of good ones among the labelled, or one half if there are none.
+    """
 
     def __init__(self, labelled: list[np.ndarray], quality: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS):
         apart = np.zeros(len(quality), bool)
         apart[np.argsort(quality, kind="stable")[::4]] = True
+        self.constant = None
         if len(np.unique(quality[apart])) < 2 or len(np.unique(quality[~apart])) < 2:
-            raise ValueError("co-training needs good and bad documents among the labelled ones")
+            self.constant = float(quality.mean()) if len(quality) else 0.5
+            return
         # What each view has been told about the unlabelled documents by the other: -1 is nothing.
         told = [np.full(len(unlabelled[0]), -1.0) for _ in range(2)]
         for turn in range(rounds + 1):
@@ -111,6 +117,8 @@ class CoTrained:
 
     def score(self, text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         """Chance of good quality: by both views, by the text, and by the metadata."""
+        if self.constant is not None:
+            return np.full((len(text), 3), self.constant)
         both = np.stack([self.views[0].score(text), self.views[1].score(metadata)], axis=1)
         odds = [self.combined.score(both), *[c.score(both[:, [v]]) for v, c in enumerate(self.calibrated)]]
         return 1 / (1 + np.exp(-np.stack(odds, axis=1)))
@@ -123,19 +131,25 @@ def _features(columns: list[pa.Array]) -> list[np.ndarray]:
 
 
 def learn_quality(labelled: DataFrame, docs: DataFrame, text: str = "text", metadata: tuple[str, ...] = METADATA, id_col: str = "doc_id") -> CoTrained:
-    """Co-train on a bounded sample of `labelled` (with a 0/1 column `quality`) and of `docs` as unlabelled."""
+    """Co-train on a bounded sample of `labelled` (with a 0/1 column `quality`) and of the other `docs` as unlabelled.
+
+    No document is in both samples, so none that the views are calibrated on has
+    taught them anything. Rows without an id are in neither.
+    """
     columns = [text, *metadata]
 
-    def sampled(rows: DataFrame, n: int, *more: str) -> tuple[list[np.ndarray], list]:
-        """Features and further columns of a sample; only features leave the tasks' memory for long."""
+    def features(rows: DataFrame, *more: str) -> tuple[list[np.ndarray], list]:
+        """Features and a further column of a few rows."""
         parts, values = [], []
-        for batch in bounded_sample(rows, n, id_col).select(*columns, *more).toArrow().to_batches(500):
+        for batch in rows.select(*columns, *more).toArrow().to_batches(500):
             parts.append(_features(batch.columns[: len(columns)]))
             values += batch.columns[-1].to_pylist() if more else []
         return [np.concatenate([p[v] for p in parts]) if parts else np.zeros((0, (134, _BUCKETS * len(metadata))[v])) for v in range(2)], values
 
-    known, quality = sampled(labelled, LABELLED, "quality")
-    return CoTrained(known, np.array(quality, float), sampled(docs, UNLABELLED)[0])
+    labelled = bounded_sample(labelled.where(F.col(id_col).isNotNull()), LABELLED, id_col)
+    known, quality = features(labelled, "quality")
+    others = docs.where(F.col(id_col).isNotNull()).join(F.broadcast(labelled.select(id_col)), id_col, "left_anti")
+    return CoTrained(known, np.array(quality, float), features(bounded_sample(others, UNLABELLED, id_col, seed=2))[0])
 
 
 def score_quality(docs: DataFrame, model: CoTrained, text: str = "text", metadata: tuple[str, ...] = METADATA) -> DataFrame:

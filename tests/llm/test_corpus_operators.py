@@ -240,6 +240,24 @@ def test_quality_views(spark):
     assert 0 <= found[2].quality.score <= 1
 
 
+def test_quality_is_calibrated_on_unseen_documents(spark, monkeypatch):
+    rows = [(i, sentence(i) if i % 2 else "BUY!! NOW!! " * 20, "en", "s", 10_000 + i, i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality int")
+    seen = {}
+    monkeypatch.setattr(quality, "_features", lambda columns: [np.array([[n] for n in columns[3].to_pylist()], float)] * 2)
+    monkeypatch.setattr(quality, "CoTrained", lambda labelled, good, unlabelled: seen.update(labelled=labelled[0], unlabelled=unlabelled[0]))
+    quality.learn_quality(docs.where("doc_id < 50"), docs)
+    labelled, unlabelled = (set(seen[k].ravel()) for k in ("labelled", "unlabelled"))
+    assert len(labelled) == 50 and len(unlabelled) == 70 and not labelled & unlabelled
+
+
+def test_quality_without_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long, quality int")
+    model = quality.learn_quality(docs, docs)
+    assert quality.score_quality(docs, model).count() == 0
+    assert model.score(np.zeros((2, 134)), np.zeros((2, 192))).tolist() == [[0.5] * 3] * 2
+
+
 def test_pipeline_keeps_one_of_each_class(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     text = sentence(1, 80)
