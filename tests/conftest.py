@@ -5,10 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import FEB, JAN
 from test_rules import addresses, customers
 
-JAN, FEB = dt.date(2024, 1, 10), dt.date(2024, 2, 10)
-
 
 @pytest.fixture(scope="session")
 def spark():

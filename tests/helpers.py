@@ -3,6 +3,9 @@ import math
 
 import duckdb
 
+#: Load dates of the small registry.
+JAN, FEB = dt.date(2024, 1, 10), dt.date(2024, 2, 10)
+
 
 def norm(v):
     if isinstance(v, float):

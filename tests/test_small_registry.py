@@ -19,7 +19,7 @@ from strata.plans import validation_queries as vq
 from strata.sources.layers import workspace
 from strata.sources.sheets import Sheets
 
-from conftest import FEB, JAN
+from helpers import FEB, JAN
 
 
 def found(df, *columns):
