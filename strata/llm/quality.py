@@ -1,15 +1,15 @@
 """Quality scores by co-training two classifiers, one on the text and one on the metadata.
 
-Both views start from the labelled documents. In each round, either labels the
-unlabelled ones that it is surest of, and the other learns from those. On
-labelled documents kept apart, the scores of each view are then calibrated and
-weighed against each other.
+Both views start from the labelled documents. In each round, either scores all
+unlabelled ones, and the other learns from those that it is sure of. On labelled
+documents kept apart, the scores of each view are then calibrated and weighed
+against each other.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,13 @@ from strata.llm.sampling import bounded_sample, in_fold
 from strata.llm.textbytes import Block, blocks, mix, span_hashes, words
 from strata.llm.toxicity import labelled_documents
 
-#: Documents that the classifiers are fitted on, at most: labelled, and unlabelled.
-LABELLED, UNLABELLED = 6000, 6000
+#: Documents that a view is fitted on, about, at most: labelled, and for each label those that the other view is sure of.
+LABELLED, TOLD = 6000, 3000
 ROUNDS = 5
-#: Certainty from which a view hands on its label, and the part of the unlabelled documents that it hands on in a round.
-SURE, SHARE = 0.95, 0.1
+#: Certainty from which a view hands on its label.
+SURE = 0.95
 METADATA = ("lang", "source", "n_chars")
-_BUCKETS = 64
+_TEXT_FEATURES, _BUCKETS = 134, 64
 
 
 def text_features(block: Block) -> np.ndarray:
@@ -45,14 +45,22 @@ def text_features(block: Block) -> np.ndarray:
     return np.concatenate([shares, np.stack(more, axis=1)], axis=1)
 
 
-def metadata_features(columns: list[pa.Array]) -> np.ndarray:
-    """Hashed categories, and the size of numbers, as indicators: one row for each page."""
-    out = np.zeros((len(columns[0]), _BUCKETS * len(columns)))
+def metadata_buckets(columns: list[pa.Array]) -> np.ndarray:
+    """Hashed categories, and the size of numbers: one row for each page, one bucket for each column."""
+    out = np.zeros((len(columns[0]), len(columns)), np.int32)
     for k, column in enumerate(columns):
         numeric = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
         for i, value in enumerate(column.to_pylist()):
-            bucket = 0 if value is None else 1 + (int(2 * np.log2(max(value, 0) + 1)) if numeric else zlib.crc32(str(value).encode())) % (_BUCKETS - 1)
-            out[i, k * _BUCKETS + bucket] = 1
+            if value is not None:
+                out[i, k] = 1 + (int(2 * np.log2(max(value, 0) + 1)) if numeric else zlib.crc32(str(value).encode())) % (_BUCKETS - 1)
+    return out
+
+
+def indicators(buckets: np.ndarray) -> np.ndarray:
+    """One column for each bucket of each metadata column, 1 where a page is in it."""
+    n, columns = buckets.shape
+    out = np.zeros((n, _BUCKETS * columns))
+    out[np.arange(n)[:, None], buckets + _BUCKETS * np.arange(columns)] = 1
     return out
 
 
@@ -87,30 +95,22 @@ class CoTrained:
     of good ones among the labelled, or one half if there are none.
     """
 
-    def __init__(self, labelled: list[np.ndarray], quality: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS):
+    def __init__(self, labelled: list[np.ndarray], quality: np.ndarray, exchange: Callable[[list[Logistic], int], list[tuple[np.ndarray, np.ndarray]]], rounds: int = ROUNDS):
+        """`exchange` takes both views and the round, and returns features and labels for each view to learn from next."""
         apart = np.zeros(len(quality), bool)
         apart[np.argsort(quality, kind="stable")[::4]] = True
         self.constant = None
         if len(np.unique(quality[apart])) < 2 or len(np.unique(quality[~apart])) < 2:
             self.constant = float(quality.mean()) if len(quality) else 0.5
             return
-        # What each view has been told about the unlabelled documents by the other: -1 is nothing.
-        told = [np.full(len(unlabelled[0]), -1.0) for _ in range(2)]
+        told = [(x[:0], quality[:0]) for x in labelled]
         for turn in range(rounds + 1):
-            self.views = []
-            for v in range(2):
-                known = told[v] >= 0
-                x = np.concatenate([labelled[v][~apart], unlabelled[v][known]])
-                self.views.append(Logistic(x, np.concatenate([quality[~apart], told[v][known]])))
-            if turn == rounds or not len(unlabelled[0]):
-                break
-            for v in range(2):
-                odds = self.views[v].score(unlabelled[v])
-                new = told[1 - v] < 0
-                for label in (0.0, 1.0):
-                    certainty = np.where(new, odds if label else -odds, -np.inf)
-                    surest = np.argsort(-certainty, kind="stable")[: int(SHARE * len(odds))]
-                    told[1 - v][surest[certainty[surest] >= np.log(SURE / (1 - SURE))]] = label
+            self.views = [
+                Logistic(np.concatenate([x[~apart], more]), np.concatenate([quality[~apart], labels]))
+                for x, (more, labels) in zip(labelled, told, strict=True)
+            ]
+            if turn < rounds:
+                told = exchange(self.views, turn)
         both = np.stack([view.score(x[apart]) for view, x in zip(self.views, labelled, strict=True)], axis=1)
         self.calibrated = [Logistic(both[:, [v]], quality[apart]) for v in range(2)]
         self.combined = Logistic(both, quality[apart])
@@ -124,32 +124,69 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.stack(odds, axis=1)))
 
 
-def _features(columns: list[pa.Array]) -> list[np.ndarray]:
-    text = [text_features(b) for b in blocks(columns[0])]
-    metadata = metadata_features(columns[1:])
-    return [np.concatenate(text) if text else np.zeros((0, 134)), metadata]
+def _text_features(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros((0, _TEXT_FEATURES)), *[text_features(b) for b in blocks(texts)]])
+
+
+def with_features(docs: DataFrame, text: str = "text", metadata: tuple[str, ...] = METADATA) -> DataFrame:
+    """Add the struct column `features` that both views learn from, `text` and `metadata`."""
+
+    def lists(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+    def measured(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *pages in batches:
+            found = [_text_features(texts).astype(np.float32), metadata_buckets(pages)]
+            yield pa.StructArray.from_arrays([lists(x) for x in found], names=["text", "metadata"])
+
+    return docs.withColumn("features", F.arrow_udf(measured, "text array<float>, metadata array<int>")(text, *metadata))
+
+
+def _matrices(text: pa.Array, metadata: pa.Array, n_metadata: int) -> list[np.ndarray]:
+    """What both views read, from columns of `features`."""
+    rows = [x.flatten().to_numpy(zero_copy_only=False).reshape(-1, n) for x, n in ((text, _TEXT_FEATURES), (metadata, n_metadata))]
+    return [rows[0].astype(float), indicators(rows[1])]
 
 
 def learn_quality(labelled: DataFrame, docs: DataFrame, text: str = "text", metadata: tuple[str, ...] = METADATA, id_col: str = "doc_id") -> CoTrained:
-    """Co-train on a bounded sample of `labelled` (with a 0/1 column `quality`) and of the other `docs` as unlabelled.
+    """Co-train on a bounded sample of `labelled` (with a 0/1 column `quality`) and on all other `docs` as unlabelled.
 
-    No document is in both samples, so none that the views are calibrated on has
-    taught them anything. Rows without an id are in neither.
+    Every round scores all unlabelled documents. Of those that a view is sure of,
+    the other learns from about `TOLD` for each label. No labelled document of the
+    sample is among them, so none that the views are calibrated on has taught
+    them anything. Rows without an id are left out.
     """
-    columns = [text, *metadata]
 
-    def features(rows: DataFrame, *more: str) -> tuple[list[np.ndarray], list]:
-        """Features and a further column of a few rows."""
-        parts, values = [], []
-        for batch in rows.select(*columns, *more).toArrow().to_batches(500):
-            parts.append(_features(batch.columns[: len(columns)]))
-            values += batch.columns[-1].to_pylist() if more else []
-        return [np.concatenate([p[v] for p in parts]) if parts else np.zeros((0, (134, _BUCKETS * len(metadata))[v])) for v in range(2)], values
+    def collected(rows: DataFrame, *more: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Features and further columns of a few rows."""
+        table = rows.select("features.text", "features.metadata", *more).toArrow().combine_chunks()
+        columns = [pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in table.columns]
+        return _matrices(*columns[:2], len(metadata)), [np.array(c.to_pylist(), float) for c in columns[2:]]
 
     labelled = bounded_sample(labelled.where(F.col(id_col).isNotNull()), LABELLED, id_col)
-    known, quality = features(labelled, "quality")
+    known, (quality,) = collected(with_features(labelled, text, metadata), "quality")
     others = docs.where(F.col(id_col).isNotNull()).join(F.broadcast(labelled.select(id_col)), id_col, "left_anti")
-    return CoTrained(known, np.array(quality, float), features(bounded_sample(others, UNLABELLED, id_col, seed=2))[0])
+    others = with_features(others, text, metadata).select("features", F.xxhash64(id_col).alias("key")).checkpoint()
+
+    def exchange(views: list[Logistic], turn: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for batch in batches:
+                odds = [view.score(x) for view, x in zip(views, _matrices(*batch, len(metadata)), strict=True)]
+                yield pa.StructArray.from_arrays([pa.array(x) for x in odds], names=["text", "metadata"])
+
+        odds = F.arrow_udf(scored, "text double, metadata double")("features.text", "features.metadata")
+        least = float(np.log(SURE / (1 - SURE)))
+        sure = {f"{view}_{label}": F.col(f"odds.{view}") * (2 * label - 1) >= least for view in ("text", "metadata") for label in (0, 1)}
+        all_sure = others.withColumn("odds", odds).select("features", "key", *[is_sure.alias(name) for name, is_sure in sure.items()])
+        counts = all_sure.agg(*[F.count_if(name).alias(name) for name in sure]).first()
+        # A new draw in every round, in which all that a view is sure of have the same chance.
+        draw = F.pmod(F.xxhash64(F.lit(turn), "key"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        drawn = all_sure.select("features", *[(F.col(name) & (draw < TOLD / max(counts[name], 1))).alias(name) for name in sure])
+        x, (text_0, text_1, metadata_0, metadata_1) = collected(drawn.where(" or ".join(sure)), *sure)
+        by_metadata, by_text = metadata_0 + metadata_1 > 0, text_0 + text_1 > 0
+        return [(x[0][by_metadata], metadata_1[by_metadata]), (x[1][by_text], text_1[by_text])]
+
+    return CoTrained(known, quality, exchange)
 
 
 def score_quality(docs: DataFrame, model: CoTrained, text: str = "text", metadata: tuple[str, ...] = METADATA) -> DataFrame:
@@ -163,8 +200,8 @@ def score_quality(docs: DataFrame, model: CoTrained, text: str = "text", metadat
     """
 
     def scored(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            found = model.score(*_features(list(columns)))
+        for texts, *pages in batches:
+            found = model.score(_text_features(texts), indicators(metadata_buckets(pages)))
             yield pa.StructArray.from_arrays([pa.array(found[:, i]) for i in range(3)], names=["score", "text_score", "metadata_score"])
 
     udf = F.arrow_udf(scored, "score double, text_score double, metadata_score double")
