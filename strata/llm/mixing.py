@@ -8,11 +8,15 @@ allows, and the rest is filled from their documents in a seeded random order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Documents of one source that are put in order by a single task, about.
 ROWS_PER_BUCKET = 200_000
+#: Size of the plan, one row per source, up to which it is sent to every executor.
+BROADCAST_BYTES = 10 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -48,6 +52,16 @@ def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (at + 1).cast("int")))
 
 
+def _sent_whole(plan: DataFrame, source: str) -> Callable[[DataFrame], DataFrame]:
+    """A hint to broadcast tables with a row for each source of `plan`, if they are small.
+
+    The rows of a large source then stay where they are. With too many sources for
+    that, the join shuffles, and adaptive execution splits large ones.
+    """
+    size = plan.agg(F.sum(100 + F.coalesce(F.octet_length(source), F.lit(0)))).first()[0] or 0
+    return F.broadcast if size <= BROADCAST_BYTES else lambda table: table
+
+
 def mix_sources(
     docs: DataFrame, source: str = "source", text: str = "text", id_col: str = "doc_id",
     weights: tuple[int, ...] = (1, 2, 3), max_epochs: float = 3.0, seed: int = 0,
@@ -80,11 +94,12 @@ def mix_sources(
         .select(F.col("source").alias("of"), "source_size", "target", "whole", "rest", "buckets")
         .checkpoint()
     )
+    whole_plan = _sent_whole(plan, "of")
     # The document at which a source reaches its target: first its bucket by the
     # buckets' sums, then its place among the rows of that bucket alone.
     same_source = F.col("source").eqNullSafe(F.col("of"))
     bucket = F.floor(F.col("order") / F.lit(float(2**63)) * F.col("buckets"))
-    dealt = rows.join(plan, same_source).withColumn("bucket", bucket)
+    dealt = rows.join(whole_plan(plan), same_source).withColumn("bucket", bucket)
     earlier = Window.partitionBy("of").rowsBetween(Window.unboundedPreceding, -1)
 
     def reaching(sums: DataFrame, by: str) -> DataFrame:
@@ -93,7 +108,7 @@ def mix_sources(
 
     buckets = reaching(dealt.groupBy("of", "rest", "bucket").agg(F.sum("size").alias("words")), "bucket")
     last = buckets.select(F.col("of").alias("last_of"), F.col("bucket").alias("last_bucket"), F.col("missing").alias("last_rest"))
-    in_last = dealt.join(last, F.col("of").eqNullSafe(F.col("last_of")) & (F.col("bucket") == F.col("last_bucket")))
+    in_last = dealt.join(whole_plan(last), F.col("of").eqNullSafe(F.col("last_of")) & (F.col("bucket") == F.col("last_bucket")))
     in_last = in_last.groupBy("of", F.col("last_rest").alias("rest"), "order").agg(F.sum("size").alias("words"), F.count("*").alias("alike"))
     cut = reaching(in_last, "order").select(
         F.col("of").alias("cut_of"), F.col("order").alias("cut"), F.floor(F.col("missing") / F.col("alike")).alias("part")
@@ -101,7 +116,7 @@ def mix_sources(
     plan = plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left")
     extra = F.when(F.col("mix.order") < F.col("_plan.cut"), F.col("mix.size")).when(F.col("mix.order") == F.col("_plan.cut"), F.col("_plan.part")).otherwise(F.lit(0))
     plan = plan.select(F.struct("*").alias("_plan"))
-    return measured.join(plan, F.col("mix.source").eqNullSafe(F.col("_plan.of"))).withColumn(
+    return measured.join(whole_plan(plan), F.col("mix.source").eqNullSafe(F.col("_plan.of"))).withColumn(
         "mix",
         F.struct(
             F.col("mix.size").alias("size"), F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").cast("double").alias("target"),
