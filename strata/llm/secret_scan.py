@@ -94,14 +94,20 @@ class FormatAutomaton:
             known = set(settled)
             waiting = [(s, c) for s in settled for c, to in self.next[s].items() if to not in known]
 
-    def _compatible(self, a: int, b: int, depth: int = 0) -> bool:
-        n, m = self.count[a].total(), self.count[b].total()
-        if not n or not m or depth > 8:
-            return True
-        bound = math.sqrt(0.5 * math.log(2 / ALPHA)) * (n**-0.5 + m**-0.5)
-        if any(abs(self.count[a][c] / n - self.count[b][c] / m) > bound for c in self.count[a].keys() | self.count[b].keys()):
-            return False
-        return all(self._compatible(self.next[a][c], self.next[b][c], depth + 1) for c in self.next[a].keys() & self.next[b].keys())
+    def _compatible(self, a: int, b: int) -> bool:
+        """Whether what follows state `a` may be distributed like what follows `b`, a state of the tree, at any depth."""
+        todo = [(a, b)]
+        while todo:
+            a, b = todo.pop()
+            n, m = self.count[a].total(), self.count[b].total()
+            # A state seen once differs from none by more than chance, nor do those below it.
+            if not n or m <= 1:
+                continue
+            bound = math.sqrt(0.5 * math.log(2 / ALPHA)) * (n**-0.5 + m**-0.5)
+            if any(abs(self.count[a][c] / n - self.count[b][c] / m) > bound for c in self.count[a].keys() | self.count[b].keys()):
+                return False
+            todo += [(self.next[a][c], self.next[b][c]) for c in self.next[a].keys() & self.next[b].keys()]
+        return True
 
     def _fold(self, into: int, state: int) -> None:
         """Add the subtree of a state to another state."""
