@@ -1,7 +1,8 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
 A line fails if it is a navigation bar, boilerplate, shouting, mostly symbols,
-a repeat of an earlier line, or a fragment without closing punctuation. A
+a repeat of an earlier line, or a fragment without closing punctuation. What is
+boilerplate, the corpus itself tells: short lines that recur in many texts. A
 document is rejected when its failing lines held too much of its words, or when
 the whole text breaks one of the document rules.
 """
@@ -15,20 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.textbytes import Block, blocks, lines, mix, span_hashes, window_hashes, words
+from strata.llm.textbytes import Block, Spans, blocks, lines, mix, span_hashes, window_hashes, words
 
-#: Phrases that mark a short line as boilerplate, in lower case.
-BOILERPLATE = (
-    b"all rights reserved", b"license", b"cookie", b"copyright", b"privacy policy",
-    b"terms of use", b"terms of service", b"sign up", b"log in", b"read more",
-)
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 #: Part of a document's words that failing lines may hold.
 MAX_LOST = 0.5
-#: Words up to which a line with a boilerplate phrase, or without closing punctuation, fails.
+#: Words up to which a recurring line, or one without closing punctuation, fails.
 SHORT_LINE = 12
 FRAGMENT = 4
+#: Different texts that a recurring line is found in, at least.
+RECURRING = 10
+#: A recurring line also makes up this part of all short lines, at least, so no more than 100,000 lines recur in a corpus of any size.
+RECURRING_SHARE = 1e-5
 
 _SYMBOL, _UPPER, _LETTER, _CLOSING, _BAR = (np.zeros(256, dtype=bool) for _ in range(5))
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -59,7 +59,42 @@ def _in_spans(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return sums[ends] - sums[starts]
 
 
-def _judge(block: Block) -> dict[str, np.ndarray | list]:
+def _line_keys(block: Block, word: Spans, line: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Words of every line, and a hash of it without case and outer white space."""
+    first = np.searchsorted(word.starts, line.starts)
+    in_line = np.searchsorted(word.starts, line.ends) - first
+    filled, starts, ends = in_line > 0, line.starts.copy(), line.starts.copy()
+    starts[filled] = word.starts[first[filled]]
+    ends[filled] = word.ends[(first + in_line - 1)[filled]]
+    return in_line, span_hashes(Block(block.first, _LOWER[block.data], block.bounds), Spans(starts, ends, line.counts))
+
+
+def recurring_lines(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """Hashes of the short lines that recur in many different texts, in order.
+
+    All lines of all texts are counted. Texts with the same longest line count as
+    one, so that the lines of copied and slightly edited texts don't pass for boilerplate.
+    """
+
+    def short_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                line = lines(block)
+                in_line, keys = _line_keys(block, words(block), line)
+                # The last line of each document in order of length is its longest.
+                order = np.lexsort((keys, line.ends - line.starts, line.doc))
+                longest = np.repeat(keys[order[np.cumsum(line.counts)[line.counts > 0] - 1]], line.counts[line.counts > 0])
+                short = (in_line > 0) & (in_line <= SHORT_LINE)
+                pairs = np.unique(np.stack([keys[short], longest[short]], axis=1).view(np.int64), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["line", "longest"])
+
+    found = docs.select(text).mapInArrow(short_lines, "line long, longest long").distinct().groupBy("line").count().checkpoint()
+    total = found.agg(F.sum("count")).first()[0] or 0
+    common = found.where(F.col("count") >= max(RECURRING, RECURRING_SHARE * total)).select("line").toArrow()["line"]
+    return np.sort(common.to_numpy().view(np.uint64))
+
+
+def _judge(block: Block, recurring: np.ndarray) -> dict[str, np.ndarray | list]:
     data, word, line = block.data, words(block), lines(block)
     n_words = word.counts
     doc_key = mix(np.arange(1, len(block) + 1, dtype=np.uint64))
@@ -79,25 +114,17 @@ def _judge(block: Block) -> dict[str, np.ndarray | list]:
     repeated = np.concatenate(([0], np.cumsum(repeated)))[by_doc]
 
     first = np.searchsorted(word.starts, line.starts)
-    in_line = np.searchsorted(word.starts, line.ends) - first
+    in_line, keys = _line_keys(block, word, line)
     filled = in_line > 0
     again = _repeats(span_hashes(block, line) ^ doc_key[line.doc]) & filled
 
     symbols, upper, letters, bars = (_in_spans(m[data], line.starts, line.ends) for m in (_SYMBOL, _UPPER, _LETTER, _BAR))
     last = np.zeros(len(line.starts), dtype=np.uint8)
     last[filled] = data[word.ends[(first + in_line - 1)[filled]] - 1]
-    boiler = np.zeros(len(line.starts), dtype=bool)
-    lowered = _LOWER[data].tobytes()
-    for phrase in BOILERPLATE:
-        where = lowered.find(phrase)
-        while where >= 0:
-            i = np.searchsorted(line.starts, where, "right") - 1
-            boiler[i] |= where + len(phrase) <= line.ends[i]
-            where = lowered.find(phrase, where + len(phrase))
     fails = filled & (
         again
         | (bars >= np.maximum(2, in_line // 8))
-        | (boiler & (in_line <= SHORT_LINE))
+        | (np.isin(keys, recurring) & (in_line <= SHORT_LINE))
         | (2 * symbols > in_line)
         | ((5 * upper > 4 * letters) & (letters > 0) & (in_line >= 3))
         | (~_CLOSING[last] & (in_line <= FRAGMENT))
@@ -137,14 +164,8 @@ def _without(block: Block, i: int, spans: list[tuple[int, int]]) -> str | None:
     return b"".join(parts).decode()
 
 
-def _line_rules(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in texts:
-        parts = [pa.StructArray.from_arrays([pa.array(x, f.type) for f, x in zip(RESULT, _judge(b).values(), strict=True)], fields=list(RESULT)) for b in blocks(column)]
-        yield pa.concat_arrays(parts) if parts else pa.array([], RESULT)
-
-
-def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Judge every document by its lines.
+def clean_lines(docs: DataFrame, text: str = "text", recurring: np.ndarray | None = None) -> DataFrame:
+    """Judge every document by its lines, with `recurring` lines (by default, those of `docs`) as boilerplate.
 
     Returns the input with a struct column `rules` (in place of one so named):
 
@@ -160,8 +181,16 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     Null text counts as empty, and empty documents are rejected. Repeated rows
     are judged alike. An empty table gives no rows.
     """
+    recurring = recurring_lines(docs, text) if recurring is None else recurring
+
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            found = [_judge(b, recurring).values() for b in blocks(column)]
+            parts = [pa.StructArray.from_arrays([pa.array(x, f.type) for f, x in zip(RESULT, values, strict=True)], fields=list(RESULT)) for values in found]
+            yield pa.concat_arrays(parts) if parts else pa.array([], RESULT)
+
     clean = F.coalesce(F.col("rules.clean_text"), F.col(text))
-    judged = F.arrow_udf(_line_rules, RESULT_DDL)
+    judged = F.arrow_udf(judge, RESULT_DDL)
     return docs.withColumn("rules", judged(F.col(text))).withColumn("rules", F.col("rules").withField("clean_text", clean))
 
 
