@@ -39,6 +39,13 @@ def test_mix_reaches_capped_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_is_the_same_with_too_many_sources_to_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, sentence(i, 5 + i % 9), ("a", "b", None, "d")[i % 7 % 4]) for i in range(80)], DOCS)
+    small = mixing.mix_sources(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    assert mixing.mix_sources(docs).orderBy("doc_id").collect() == small
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     n = 8
     cells = spark.range(n**3).select(*[(F.floor(F.col("id") / n**k) % n).alias(c) for k, c in enumerate("xyz")])
@@ -67,6 +74,17 @@ def test_line_rules(spark):
     assert (found[4].n_repeat_words, found[4].n_words, found[5].n_dup_lines, found[3].n_words) == (120, 120, 1, 0)
 
 
+def test_lines_that_recur_in_different_texts_are_boilerplate(spark):
+    notice, own = "Alle Rechte vorbehalten durch den Verlag.", "This short line is only in copies of one text."
+    texts = [f"{sentence(i, 60)}.\n  {notice.upper() if i == 3 else notice}\n" for i in range(12)]
+    texts += [f"{sentence(99, 60)}.\n{own}\nEdited {i} times." for i in range(15)] + [None, ""]
+    found = line_rules.clean_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)).orderBy("doc_id").select("rules.*").collect()
+    assert [r.clean_text for r in found] == [t.split("\n")[0] + "\n" for t in texts[:12]] + texts[12:]
+    assert [r.lost_words for r in found] == [6] * 12 + [0] * 17
+    assert [r.kept for r in found] == [True] * 27 + [False] * 2
+    assert line_rules.clean_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_tokens_match_and_decode(spark):
     path = byte_bpe.vocabulary_path()
     texts = [None, "", " ", "Hello world", "  two  spaces \n\n and\tlines ", "don't can't 123 4567", "naïve café 日本語 🙂", "a" * 3000, "x y  z", "<|endoftext|>", sentence(3, 300)]
@@ -203,6 +221,15 @@ def test_secret_formats(spark):
     assert [tuple(s) for s in found[2002].spans] == [("assign", 15, 31)]
 
 
+def test_formats_differ_by_what_comes_late():
+    # Made-up credentials: after the same ten letters, "a" is followed by digits and "b" by capitals.
+    draw = random.Random(6)
+    samples = [kind + "x" * 10 + "".join(draw.choice(tail) for _ in range(6)) for kind, tail in (("a", "0123"), ("b", "QRST")) for _ in range(300)]
+    automaton = secret_scan.FormatAutomaton(samples)
+    assert automaton.bits("axxxxxxxxxx012301") > automaton.bits("axxxxxxxxxxQRSTQR") + 1
+    assert automaton.bits("bxxxxxxxxxxQRSTQR") > automaton.bits("bxxxxxxxxxx012301") + 1
+
+
 def test_toxicity_sees_through_one_doubled_letter(spark):
     # The words are made up.
     rows = [(i, sentence(i, 30) + (" blorkhead" if i % 2 else ""), i % 2) for i in range(200)]
@@ -240,15 +267,26 @@ def test_quality_views(spark):
     assert 0 <= found[2].quality.score <= 1
 
 
-def test_quality_is_calibrated_on_unseen_documents(spark, monkeypatch):
-    rows = [(i, sentence(i) if i % 2 else "BUY!! NOW!! " * 20, "en", "s", 10_000 + i, i % 2) for i in range(120)]
+def test_quality_views_learn_from_all_unlabelled_documents_only(spark, monkeypatch):
+    rows = [(i, sentence(i) if i % 2 else "BUY!! NOW!! " * 20, "en", f"s{i % 2}", i, i % 2) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality int")
-    seen = {}
-    monkeypatch.setattr(quality, "_features", lambda columns: [np.array([[n] for n in columns[3].to_pylist()], float)] * 2)
-    monkeypatch.setattr(quality, "CoTrained", lambda labelled, good, unlabelled: seen.update(labelled=labelled[0], unlabelled=unlabelled[0]))
-    quality.learn_quality(docs.where("doc_id < 50"), docs)
-    labelled, unlabelled = (set(seen[k].ravel()) for k in ("labelled", "unlabelled"))
-    assert len(labelled) == 50 and len(unlabelled) == 70 and not labelled & unlabelled
+    seen, told = [], []
+    measure, co_train = quality.with_features, quality.CoTrained
+    monkeypatch.setattr(quality, "with_features", lambda rows, *of: seen.append({r.doc_id for r in rows.select("doc_id").collect()}) or measure(rows, *of))
+
+    def spied(labelled, good, exchange):
+        return co_train(labelled, good, lambda views, turn: told.append(exchange(views, turn)) or told[-1])
+
+    monkeypatch.setattr(quality, "CoTrained", spied)
+    quality.learn_quality(docs.where("doc_id < 100"), docs)
+    labelled, unlabelled = seen
+    assert labelled == set(range(100)) and unlabelled == set(range(100, 400))
+    # Both views are sure of every document, and hand all of them on with the right label.
+    for features, labels in told[-1]:
+        assert len(features) == 300 and labels.sum() == 150
+    monkeypatch.setattr(quality, "TOLD", 40)
+    quality.learn_quality(docs.where("doc_id < 100"), docs)
+    assert all(20 < len(labels) < 160 for _, labels in told[-1])
 
 
 def test_quality_without_documents(spark):
