@@ -14,7 +14,8 @@ from strata.functions.text import blank
 from strata.operators.validation import error_texts, is_valid, reasons, split, violations
 from strata.plans import registry as R
 from strata.plans.rules import NO_CUSTOMER, cep_ok, cpf_ok, email_ok, status_ok
-from strata.sources.sheets import ROW_ID, Sheets
+from strata.plans.versions import numbered_deliveries
+from strata.sources.sheets import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, ROW_ID, Sheets
 
 
 def _flow(spark: SparkSession, data_dir: str) -> R.Flow:
@@ -221,3 +222,25 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = F.max(F.when(F.col("campo") == "", F.col("n"))).over(Window.partitionBy("month", "entity"))
     shares = counts.withColumn("rejected_rows", rejected).where("campo != ''")
     return shares.select("month", "entity", "campo", "motivo", "n", "rejected_rows", (F.col("n") / F.col("rejected_rows")).alias("share"))
+
+
+def cell_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which formats the cells of each column arrive, per delivery, and which of them no earlier delivery had.
+
+    A format is the cell's text with `a` for every run of letters and `9` for
+    every digit; NULL cells have the format NULL.
+    """
+    sheets = Sheets.read(spark, data_dir)
+    of_letters = F.regexp_replace("cell", r"[\p{L}\p{M}]+", "a")
+    cells = [
+        rows.unpivot("batch_id", columns, "coluna", "cell").withColumn("entity", F.lit(entity))
+        for entity, rows, columns in (
+            ("cliente", sheets.distinct_customers(), CUSTOMER_COLUMNS), ("endereco", sheets.distinct_addresses(), ADDRESS_COLUMNS),
+        )
+    ]
+    formats = cells[0].unionByName(cells[1]).withColumn("formato", F.regexp_replace(of_letters, r"\p{Nd}", "9"))
+    counted = formats.groupBy("entity", "batch_id", "coluna", "formato").agg(F.count(F.lit(1)).alias("n"))
+    in_load_order = Window.partitionBy("entity", "coluna", "formato").orderBy("version")
+    return counted.join(numbered_deliveries(sheets.batches), "batch_id").select(
+        "entity", "batch_id", "coluna", "formato", "n", (F.row_number().over(in_load_order) == 1).alias("is_new")
+    )

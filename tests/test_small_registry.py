@@ -6,6 +6,9 @@ All people, addresses and numbers here are made up for these tests.
 import datetime as dt
 import hashlib
 import hmac
+import itertools
+import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from strata.plans import mart_queries as mq
 from strata.plans import stage_queries as sq
 from strata.plans import validation_queries as vq
 from strata.sources.layers import workspace
-from strata.sources.sheets import Sheets
+from strata.sources.sheets import CUSTOMER_COLUMNS, Sheets
 
 from helpers import FEB, JAN
 
@@ -140,3 +143,27 @@ def test_leap_day_birthdays(spark):
     born = spark.createDataFrame([(dt.date(2000, 2, 29),)], "born date")
     ages = [born.select(age_years("born", dt.date(2023, 2, day))).first()[0] for day in (27, 28)]
     assert ages == [22, 23]
+
+
+def test_formats_of_cells(spark, folder):
+    formats = vq.cell_formats(spark, folder)
+    dates = formats.where("coluna = 'data_nascimento'")
+    assert found(dates.where("batch_id = 3"), "formato", "n", "is_new") == [("9/9/9999", 1, True), ("9999-99-99", 2, False)]
+    assert found(dates.where("batch_id = 1"), "formato", "n", "is_new") == [("9999-99-99", 2, True)]
+    assert found(formats.where("coluna = 'nome' and formato is null"), "batch_id", "n", "is_new") == [(3, 1, True)]
+    assert found(formats.where("coluna = 'cep' and batch_id = 2"), "formato", "n", "is_new") == [(" 99999-999 ", 1, True), ("99999-999", 1, False)]
+
+
+def test_formats_equal_a_plain_count(spark, odd):
+    def form(cell):
+        if cell is None:
+            return None
+        kinds = [unicodedata.category(c) for c in cell]
+        runs = itertools.groupby(zip(cell, kinds, strict=True), lambda x: x[1][0] in "LM")
+        return "".join("a" if letters else "".join("9" if k == "Nd" else c for c, k in run) for letters, run in runs)
+
+    expected = Counter()
+    for row in Sheets.read(spark, odd).distinct_customers().collect():
+        expected.update((row.batch_id, c, form(row[c])) for c in CUSTOMER_COLUMNS)
+    counted = vq.cell_formats(spark, odd).where("entity = 'cliente'").collect()
+    assert {(r.batch_id, r.coluna, r.formato): r.n for r in counted} == expected
