@@ -9,6 +9,8 @@ explicit character class so that the JVM regex engine and other engines
 from __future__ import annotations
 
 import hashlib
+import sys
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +52,13 @@ def trim_controls(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"^{cc}+|{cc}+\z", "")
 
 
+def ascii_digits(c: Column | str) -> Column:
+    """Write decimal digits of any script as 0 to 9."""
+    digits = [d for d in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(d) == "Nd"]
+    plain = F.translate(_col(c), "".join(digits), "".join(str(unicodedata.digit(d)) for d in digits))
+    return F.when(_col(c).rlike(r"[^\x00-\x7F]"), plain).otherwise(_col(c))
+
+
 def pseudonym(c: Column | str, secret: str) -> Column:
     """HMAC-SHA-256 of a text under ``secret``, in hex; NULL stays NULL."""
     key = secret.encode()

@@ -5,11 +5,11 @@ from __future__ import annotations
 import secrets
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import age_years as age_expr
-from strata.functions.text import pseudonym
+from strata.functions.text import ascii_digits, blank, pseudonym, strip_space
 from strata.operators.validation import is_valid
 from strata.plans import jobs as J
 from strata.plans import registry as R
@@ -92,6 +92,40 @@ def build_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.write_mart(spark, f.mart(), path)
 
 
+def completed_addresses(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Current addresses with missing districts, cities and states filled in, and `preenchidos`, the columns filled.
+
+    A missing value (blank or `nan`) becomes the one most frequent among all
+    ``delivered`` rows with the same postal code, the first by code point in a
+    tie. Without any it stays as it is.
+    """
+    columns = ["bairro", "cidade", "estado"]
+
+    def missing(c: str) -> Column:
+        return blank(c) | (F.lower(strip_space(c)) == "nan")
+
+    code = ascii_digits(strip_space("cep"))
+    cells = delivered.select(code.alias("_code"), *columns).unpivot("_code", columns, "_column", "_value").where(~missing("_value"))
+    counted = cells.groupBy("_code", "_column", "_value").agg((-F.count(F.lit(1))).alias("_rank"))
+    usual = counted.groupBy("_code").agg(*[
+        F.min(F.when(F.col("_column") == c, F.struct("_rank", "_value"))).getField("_value").alias(f"_{c}") for c in columns
+    ])
+    known = current.withColumn("_code", code).join(usual, "_code", "left")
+    fills = {c: missing(c) & F.col(f"_{c}").isNotNull() for c in columns}
+    filled = F.array_compact(F.array(*[F.when(fill, F.lit(c)) for c, fill in fills.items()]))
+    values = [F.when(fills[c], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in fills else F.col(c) for c in current.columns]
+    return known.select(*values, filled.alias("preenchidos"))
+
+
+def complete_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill gaps of current addresses from others with the same postal code, and build the mart from them."""
+    f, folder = _stored_flow(spark, data_dir), workspace(spark, "completed")
+    completed_addresses(f.stage_addresses(), f.raw_addresses()).write.parquet(f"{folder}/enderecos")
+    addresses = spark.read.parquet(f"{folder}/enderecos")
+    J.write_mart(spark, R.build_mart(f.stage_customers(), addresses.drop("preenchidos"), f.run_ts, f.as_of), f"{folder}/analytics_clientes")
+    return addresses.select("id_endereco", "bairro", "cidade", "estado", "preenchidos")
+
+
 def mart_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an earlier mart, then the full mart over it; return the folder's content."""
     sheets = Sheets.read(spark, data_dir)

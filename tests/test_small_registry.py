@@ -167,3 +167,21 @@ def test_formats_equal_a_plain_count(spark, odd):
         expected.update((row.batch_id, c, form(row[c])) for c in CUSTOMER_COLUMNS)
     counted = vq.cell_formats(spark, odd).where("entity = 'cliente'").collect()
     assert {(r.batch_id, r.coluna, r.formato): r.n for r in counted} == expected
+
+
+def test_gaps_of_addresses_are_filled_by_postal_code(spark):
+    table = "id_endereco int, cep string, bairro string, cidade string, estado string"
+    delivered = [
+        (1, "01310-100", "Centro", "Olinda", "PE"), (2, " 01310-100", "Centro", "Recife", "PE"), (3, "01310-100", "Alto", " NaN ", None),
+        (4, "\uff10\uff11\uff13\uff11\uff10-\uff11\uff10\uff10", "\u00a0", "nan", ""), (5, "99999-999", None, "NAN", "SP"),
+    ]
+    rows = spark.createDataFrame(delivered, table)
+    assert found(mq.completed_addresses(rows, rows).drop("cep")) == [
+        (1, "Centro", "Olinda", "PE", []), (2, "Centro", "Recife", "PE", []), (3, "Alto", "Olinda", "PE", ["cidade", "estado"]),
+        (4, "Centro", "Olinda", "PE", ["bairro", "cidade", "estado"]), (5, None, "NAN", "SP", []),
+    ]
+
+
+def test_every_current_address_is_completed_once(spark, folder):
+    completed = mq.complete_addresses(spark, folder)
+    assert found(completed, "id_endereco") == found(sq.stage_addresses(spark, folder), "id_endereco")
