@@ -70,6 +70,13 @@ def test_a_load_writes_nothing_of_earlier_ones_again(spark, sf001):
     assert rows(table.read(0).collect()) == rows(sq.stage_initial_load(spark, sf001).collect())
 
 
+def test_a_delivery_adds_one_file_to_a_table(spark, sf001, loaded):
+    deliveries = Sheets.read(spark, sf001).batches.count()
+    for entity in ("clientes", "enderecos"):
+        for path in (loaded.raw(entity), loaded.rejects(entity), loaded.stage(entity)):
+            assert 0 < len(list(Path(path.removeprefix("file:")).rglob("*.parquet"))) <= deliveries
+
+
 def test_unknown_version_is_an_error(spark, loaded):
     table = J.stage_table(spark, loaded, "enderecos")
     assert table.read(0).count() > 0
