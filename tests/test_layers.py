@@ -77,6 +77,13 @@ def test_a_delivery_adds_one_file_to_a_table(spark, sf001, loaded):
             assert 0 < len(list(Path(path.removeprefix("file:")).rglob("*.parquet"))) <= deliveries
 
 
+def test_marts_of_some_deliveries_share_validation(spark, sf001):
+    sheets = Sheets.read(spark, sf001)
+    early = sheets.batches.where(F.col("data_processamento") < F.lit(sq.SPLIT_DATE))
+    part = J.StoredFlow(spark, sheets).restricted_to(early)
+    assert rows(part.stored_mart().collect()) == rows(Flow(sheets.restricted_to(early)).stored_mart().collect())
+
+
 def test_unknown_version_is_an_error(spark, loaded):
     table = J.stage_table(spark, loaded, "enderecos")
     assert table.read(0).count() > 0
