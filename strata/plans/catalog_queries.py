@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import jobs as J
-from strata.plans import registry as R
 from strata.plans.load_queries import _layout
 from strata.plans.mart_queries import MART_TABLE
 from strata.plans.stage_queries import SPLIT_DATE
@@ -22,7 +21,7 @@ DATABASE = "clientes"
 
 def _mart_folder(spark: SparkSession, data_dir: str) -> str:
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
-    J.write_mart(spark, R.Flow(Sheets.read(spark, data_dir)).mart(), path)
+    J.write_mart(spark, J.MartFlow(spark, Sheets.read(spark, data_dir)).mart(), path)
     return path
 
 
@@ -93,8 +92,9 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = Sheets.read(spark, data_dir)
     early = sheets.batches.where(F.col("data_processamento") < F.lit(SPLIT_DATE))
     path = f"{workspace(spark, 'mart')}/analytics_clientes"
-    J.write_mart(spark, R.Flow(sheets.restricted_to(early)).mart(), path)
+    f = J.StoredFlow(spark, sheets)
+    J.write_mart(spark, f.restricted_to(early).mart(), path)
     C.register_table(spark, MART_TABLE, path)
     C.recover_partitions(spark, MART_TABLE)
-    J.write_mart(spark, R.Flow(sheets).mart(), path)
+    J.write_mart(spark, f.mart(), path)
     return C.refresh_table(spark, MART_TABLE, path)
