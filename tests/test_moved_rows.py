@@ -18,3 +18,15 @@ def test_a_mart_moves_only_the_address_columns_that_it_shows(spark, folder):
     flow = jobs.MartFlow(spark, Sheets.read(spark, folder))
     assert not {"cep", "numero", "complemento", "data_evento"} & set(flow.stage_addresses().columns)
     assert rows(flow.mart().collect()) == rows(Flow(Sheets.read(spark, folder)).mart().collect())
+
+
+def test_validated_rows_are_staged_where_they_are(spark, folder, monkeypatch):
+    plans, append = [], versions.append_partitioned
+
+    def seen(df, *a):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        append(df, *a)
+
+    monkeypatch.setattr(versions, "append_partitioned", seen)
+    versions.stage_deliveries(spark, Sheets.read(spark, folder), "enderecos")
+    assert len(plans) == 1 and "hashpartitioning(version" not in plans[0]
