@@ -1,6 +1,7 @@
 """Jobs move and store only what they need."""
 
 from strata.plans import jobs, versions
+from strata.plans import load_queries as lq
 from strata.plans.registry import Flow
 from strata.sources.sheets import Sheets
 
@@ -20,6 +21,12 @@ def test_a_mart_moves_only_the_address_columns_that_it_shows(spark, folder):
     assert rows(flow.mart().collect()) == rows(Flow(Sheets.read(spark, folder)).mart().collect())
 
 
+def test_checks_of_raw_rows_build_no_stage_table(spark, folder, monkeypatch):
+    stored = stored_tables(monkeypatch)
+    assert [r.violations for r in lq.check_not_null(spark, folder).collect()] == [0, 0, 0]
+    assert not [t for t in stored if "data_atualizacao" in t.columns]
+
+
 def test_validated_rows_are_staged_where_they_are(spark, folder, monkeypatch):
     plans, append = [], versions.append_partitioned
 
