@@ -21,6 +21,13 @@ def test_a_mart_moves_only_the_address_columns_that_it_shows(spark, folder):
     assert rows(flow.mart().collect()) == rows(Flow(Sheets.read(spark, folder)).mart().collect())
 
 
+def test_traces_store_no_places(spark, folder, monkeypatch):
+    stored = stored_tables(monkeypatch)
+    assert lq.trace_rows(spark, folder).count() == 10
+    places = [t for t in stored if "bairro" in t.columns]
+    assert places and all(t.where("coalesce(logradouro, bairro, cidade, estado) is not null").isEmpty() for t in places)
+
+
 def test_checks_of_raw_rows_build_no_stage_table(spark, folder, monkeypatch):
     stored = stored_tables(monkeypatch)
     assert [r.violations for r in lq.check_not_null(spark, folder).collect()] == [0, 0, 0]
