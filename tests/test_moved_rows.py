@@ -2,6 +2,7 @@
 
 from strata.plans import jobs, versions
 from strata.plans import load_queries as lq
+from strata.plans import mart_queries as mq
 from strata.plans.registry import Flow
 from strata.sources.sheets import Sheets
 
@@ -28,6 +29,13 @@ def test_traces_store_no_places(spark, folder, monkeypatch):
     assert places and all(t.where("coalesce(logradouro, bairro, cidade, estado) is not null").isEmpty() for t in places)
 
 
+def test_completed_addresses_store_no_house_numbers(spark, folder, monkeypatch):
+    stored = stored_tables(monkeypatch)
+    mq.complete_addresses(spark, folder)
+    houses = [t for t in stored if "numero" in t.columns]
+    assert houses and all(t.where("coalesce(numero, complemento) is not null").isEmpty() for t in houses)
+
+
 def test_checks_of_raw_rows_build_no_stage_table(spark, folder, monkeypatch):
     stored = stored_tables(monkeypatch)
     assert [r.violations for r in lq.check_not_null(spark, folder).collect()] == [0, 0, 0]
