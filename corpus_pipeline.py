@@ -11,16 +11,10 @@ from strata.llm.byte_bpe import encode, vocabulary_path
 from strata.llm.mixing import mixed_documents
 from strata.llm.near_duplicates import one_of_each
 from strata.llm.secret_scan import find_secrets
+from strata.llm.textbytes import pass_few_texts
 from strata.llm.toxicity import labelled_documents, learn_toxicity, score_toxicity
 
 
-def pass_few_texts(spark: SparkSession) -> None:
-    """Texts are long, so hand Python a thousand at a time, unless the session asks for fewer."""
-    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(rows)) <= 1000:
-        spark.conf.set(rows, 1000)
-
-
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     pass_few_texts(spark)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 
@@ -58,6 +59,16 @@ class Spans:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def pass_few_texts(spark: SparkSession) -> None:
+    """Texts are long, so hand Python about four megabytes at a time, unless the session has a limit of its own.
+
+    A batch is in memory several times: in Spark's buffers on both ways, and in every worker of a task.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size, None) is None:
+        spark.conf.set(size, "4m")
+
+
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """The documents of a text column in blocks of about `size` bytes; null is empty."""
     if isinstance(column, pa.ChunkedArray):
