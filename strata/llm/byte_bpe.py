@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pre-tokens, and parts of texts, that a worker remembers: so many of the latest, and as many from before that.
-CACHED = 250_000
+CACHED = 100_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -138,6 +138,10 @@ class _Memory(dict):
             self.older = dict(self)
             self.clear()
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
 
 class _Pieces(_Memory):
     """Pre-tokens with their ids as little-endian 32-bit integers, encoded at first sight."""
@@ -185,8 +189,13 @@ class _Packer(_Memory):
             return self._whole(text)
         return self._whole(first) + b"".join(packed)
 
+    def forget(self) -> None:
+        super().forget()
+        self.pieces.forget()
+
 
-#: A worker's packers by vocabulary and pattern; what they know serves its later tasks as well.
+#: A worker's packers by vocabulary and pattern. Its later tasks use them again, but what they remember of texts
+#: goes with each task, since Spark keeps more workers than it has tasks to run.
 _packers: dict[tuple[str, str], _Packer] = {}
 
 
@@ -217,6 +226,7 @@ def _encoder(tokens: list[bytes], pattern: str, digests: bool):
                 yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], names=["n_tokens", "ids_sha256", "decoded_sha256"])
             else:
                 yield pa.array(rows, pa.list_(pa.int32()))
+        packer.forget()
 
     return encoded
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: The white space that separates words: tab to carriage return, and space.
 IS_SPACE = np.zeros(256, dtype=bool)

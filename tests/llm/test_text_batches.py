@@ -1,10 +1,11 @@
-"""How texts are handed to Python."""
+"""How texts are handed to Python, and what stays there."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from strata.llm import byte_bpe
 from strata.llm.textbytes import pass_few_texts
 
 
@@ -25,3 +26,13 @@ def test_a_limit_of_the_session_stays(spark):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
     pass_few_texts(session)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1m"
+
+
+def test_encoded_texts_are_forgotten_after_a_task():
+    tokens = [bytes([i]) for i in range(256)] + [b" a", b"bc"]
+    encode = byte_bpe._encoder(tokens, byte_bpe.SPLIT_PATTERN, digests=False)
+    texts = pa.array(["bc abc a", None, "a a bc"])
+    first, again = ([x.to_pylist() for x in encode(iter([texts]))] for _ in range(2))
+    assert first == again == [[[257, 256, 257, 256], [], [97, 256, 32, 257]]]
+    packer = byte_bpe._packer(tokens, byte_bpe.SPLIT_PATTERN)
+    assert not (packer or packer.older or packer.pieces or packer.pieces.older)
