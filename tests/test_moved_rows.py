@@ -52,3 +52,24 @@ def test_validated_rows_are_staged_where_they_are(spark, folder, monkeypatch):
     monkeypatch.setattr(versions, "append_partitioned", seen)
     versions.stage_deliveries(spark, Sheets.read(spark, folder), "enderecos")
     assert len(plans) == 1 and "hashpartitioning(version" not in plans[0]
+
+
+def test_a_mart_stores_only_current_rows(spark, folder, monkeypatch):
+    stored = stored_tables(monkeypatch)
+    sheets = Sheets.read(spark, folder)
+    twice = Sheets(sheets.customers.union(sheets.customers), sheets.addresses.union(sheets.addresses), sheets.batches)
+    assert rows(jobs.MartFlow(spark, twice).mart().collect()) == rows(Flow(sheets).mart().collect())
+    assert len(stored) >= 2 and not [t for t in stored if "_errors" in t.columns]
+
+
+def test_both_joins_of_a_mart_share_one_shuffle_of_the_customers(spark, folder):
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in thresholds:
+        spark.conf.set(name, "-1")
+    try:
+        mart = jobs.MartFlow(spark, Sheets.read(spark, folder)).mart()
+        assert mart.collect()
+        assert "ReusedExchange" in mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in thresholds:
+            spark.conf.unset(name)
