@@ -73,3 +73,8 @@ def test_both_joins_of_a_mart_share_one_shuffle_of_the_customers(spark, folder):
     finally:
         for name in thresholds:
             spark.conf.unset(name)
+
+
+def test_owners_are_found_without_comparing_deliveries_first(spark, folder):
+    plan = Flow(Sheets.read(spark, folder)).validated_addresses()._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [id_cliente" in plan and "Sort [batch_id" not in plan

@@ -95,6 +95,7 @@ def test_parent_repeated_does_not_multiply_children(spark):
     "value,expected",
     [
         (None, True), ("", True), ("\t  ", True), ("NaN", False), (" x ", False), ("　", True),
+        ("!", False), ("~", False), ("\x7f", False), ("\x00", False), ("é", False), ("\x1f", True), ("\xa0", True),
     ],
 )
 def test_blank(spark, value, expected):
