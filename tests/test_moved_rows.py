@@ -4,6 +4,7 @@ from strata.plans import jobs, versions
 from strata.plans import load_queries as lq
 from strata.plans import mart_queries as mq
 from strata.plans.registry import Flow
+from strata.sources.layers import workspace
 from strata.sources.sheets import Sheets
 
 from helpers import rows
@@ -78,3 +79,11 @@ def test_both_joins_of_a_mart_share_one_shuffle_of_the_customers(spark, folder):
 def test_owners_are_found_without_comparing_deliveries_first(spark, folder):
     plan = Flow(Sheets.read(spark, folder)).validated_addresses()._jdf.queryExecution().executedPlan().toString()
     assert "Sort [id_cliente" in plan and "Sort [batch_id" not in plan
+
+
+def test_a_load_stages_rows_without_reading_them_back(spark, folder, monkeypatch):
+    read, read_raw = [], jobs.read_raw
+    monkeypatch.setattr(jobs, "read_raw", lambda *a: read.append(a) or read_raw(*a))
+    sheets, layout = Sheets.read(spark, folder), jobs.Layout(workspace(spark, "test"))
+    mart = jobs.full_load(spark, sheets, layout)
+    assert not read and rows(mart.collect()) == rows(Flow(sheets).stored_mart().collect())

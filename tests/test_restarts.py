@@ -82,3 +82,12 @@ def test_second_chances(spark, folder):
     J.full_load(spark, Sheets.read(spark, folder), loaded)
     assert check_stops(spark, loaded, lambda layout: J.replay_late_addresses(spark, layout)) == 7
     assert check_stops(spark, loaded, lambda layout: J.repair_rejected_customers(spark, layout)) == 3
+
+
+def test_a_load_stages_customers_that_were_repaired_after_a_stop(spark, folder):
+    sheets, layout = Sheets.read(spark, folder), J.Layout(workspace(spark, "test"))
+    J.ingest(spark, sheets, layout)
+    repaired = {int(r.id_cliente) for r in J.repair_rejected_customers(spark, layout).collect()}
+    J.full_load(spark, sheets, layout)
+    staged = {r.id_cliente for r in J.stage_table(spark, layout, "clientes").read().collect()}
+    assert repaired == {4} and staged == {1, 2, 3, 4}
