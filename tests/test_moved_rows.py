@@ -87,3 +87,18 @@ def test_a_load_stages_rows_without_reading_them_back(spark, folder, monkeypatch
     sheets, layout = Sheets.read(spark, folder), jobs.Layout(workspace(spark, "test"))
     mart = jobs.full_load(spark, sheets, layout)
     assert not read and rows(mart.collect()) == rows(Flow(sheets).stored_mart().collect())
+
+
+def test_a_load_asks_for_the_range_of_its_deliveries_alone(spark, folder, monkeypatch):
+    plans, ingest = [], jobs.ingest
+
+    def seen(spark, sheets, *a):
+        plans.append(sheets.addresses._jdf.queryExecution().executedPlan().toString())
+        ingest(spark, sheets, *a)
+
+    monkeypatch.setattr(jobs, "ingest", seen)
+    sheets, layout = Sheets.read(spark, folder), jobs.Layout(workspace(spark, "test"))
+    for last in (2, 3):
+        jobs.full_load(spark, Sheets(sheets.customers, sheets.addresses, sheets.batches.where(f"batch_id <= {last}")), layout)
+    assert "GreaterThanOrEqual(batch_id,1), LessThanOrEqual(batch_id,2)" in plans[0]
+    assert "GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,3)" in plans[1]
