catalog_describe: pick the current addresses of a mart once

Symptom: Building the mart at the end of a load read the stage addresses twice and picked the latest record of each key twice.
Evidence: In Spark's event log over 3.0 million address rows, the mart step read 3.8 million rows. One join needs the address columns, the other only the owners, so Spark shared neither scan nor shuffle.
Fix: The current addresses, with only the columns that a mart shows, are kept in memory or on disk until the mart is written. Both joins read them there, and a hot owner can still be split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2170 -> 2006 s, shuffle 9.37 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 7.95 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 11971 -> 8645 s, shuffle 56.93 -> 41.99 GB, spill 9.16 -> 9.62 GB, read 41.77 -> 47.16 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 1539 -> 1540 MB; with hot keys, at 1 GB of input CPU 2382 -> 1765 s, shuffle 8.74 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 7.77 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -359,8 +359,18 @@ def build_mart_from_stage(
     run_ts: dt.datetime = R.DEFAULT_RUN_TS,
     as_of: dt.date = R.DEFAULT_AS_OF,
 ) -> DataFrame:
+    """Build the mart from the current state of both stage tables.
+
+    Its two joins both need the current addresses, so these are picked once and kept until the mart is written.
+    """
     customers, addresses = (stage_table(spark, layout, entity, run_ts).read() for entity in STAGE_KEYS)
-    return write_mart(spark, R.build_mart(customers, addresses, run_ts, as_of), layout.mart)
+    shown = addresses.select("id_endereco", "id_cliente", "logradouro", "bairro", "cidade", "estado").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The same time in every row, so it need not be kept.
+        addresses = shown.withColumn("data_atualizacao", F.lit(run_ts).cast("timestamp"))
+        return write_mart(spark, R.build_mart(customers, addresses, run_ts, as_of), layout.mart)
+    finally:
+        shown.unpersist()
 
 
 # ---------------------------------------------------------------- full load

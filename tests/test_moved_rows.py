@@ -102,3 +102,17 @@ def test_a_load_asks_for_the_range_of_its_deliveries_alone(spark, folder, monkey
         jobs.full_load(spark, Sheets(sheets.customers, sheets.addresses, sheets.batches.where(f"batch_id <= {last}")), layout)
     assert "GreaterThanOrEqual(batch_id,1), LessThanOrEqual(batch_id,2)" in plans[0]
     assert "GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,3)" in plans[1]
+
+
+def kept_reads(df):
+    """How often a table is read from rows that are kept for the run."""
+    return df._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation")
+
+
+def test_a_load_picks_current_addresses_once_for_both_joins_of_the_mart(spark, folder, monkeypatch):
+    reads, write = [], jobs.write_mart
+    monkeypatch.setattr(jobs, "write_mart", lambda spark, mart, path: reads.append(kept_reads(mart)) or write(spark, mart, path))
+    sheets, kept = Sheets.read(spark, folder), len(spark.sparkContext._jsc.getPersistentRDDs())
+    mart = jobs.full_load(spark, sheets, jobs.Layout(workspace(spark, "test")))
+    assert reads == [2] and len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    assert rows(mart.collect()) == rows(Flow(sheets).stored_mart().collect())
