@@ -116,3 +116,20 @@ def test_a_load_picks_current_addresses_once_for_both_joins_of_the_mart(spark, f
     mart = jobs.full_load(spark, sheets, jobs.Layout(workspace(spark, "test")))
     assert reads == [2] and len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
     assert rows(mart.collect()) == rows(Flow(sheets).stored_mart().collect())
+
+
+def test_an_audit_picks_current_records_once_for_all_checks(spark, folder, monkeypatch):
+    reads, expected, audit = [], [], lq.audit_stored
+
+    def seen(spark, layout, **given):
+        expected.extend(rows(audit(spark, layout).collect()))
+        checks = audit(spark, layout, **given)
+        reads.append(kept_reads(checks))
+        return checks
+
+    monkeypatch.setattr(lq, "audit_stored", seen)
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    checks = lq.audit_layers(spark, folder)
+    # Addresses are counted, keys compared in both tables, and the owners of addresses looked up among the customers.
+    assert reads == [5] and len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    assert rows(checks.collect()) == expected
